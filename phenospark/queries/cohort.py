@@ -9,14 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phenospark.operators import cohorts, encounters
+from phenospark.operators import encounters
 from phenospark.phenotypes.glomerular import GLOMERULAR
 from phenospark.plans.case_plan import CasePlan
 from phenospark.sources.tables import load_inputs
 
-# Patient looked up by the near-case spot check.
-LOOKUP_PERSON_ID = 1
-
 
 def plan(spark: SparkSession, data_dir: str, definition=GLOMERULAR, scenarios=None) -> CasePlan:
     return CasePlan(load_inputs(spark, data_dir), definition, scenarios)
@@ -87,13 +84,6 @@ def near_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan(spark, data_dir).near_cases()
 
 
-def patient_lookup(spark: SparkSession, data_dir: str, person_id: int = LOOKUP_PERSON_ID) -> DataFrame:
-    """One patient's near-case row, read back from a stored near-case result."""
-    from phenospark.plans.jobs import stored_near_cases
-
-    return cohorts.patient_lookup(stored_near_cases(spark, data_dir), person_id)
-
-
 def evidence_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three tiers of evidence in one table, tagged by tier."""
     return plan(spark, data_dir).evidence_timeline
@@ -101,7 +91,7 @@ def evidence_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evidence_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each evidence row marked counted or suppressed by the tier overlap rules."""
-    return encounters.evidence_survival(plan(spark, data_dir).evidence_timeline)
+    return plan(spark, data_dir).survival.select(*encounters.SURVIVAL_COLUMNS)
 
 
 def case_cohort_merged_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

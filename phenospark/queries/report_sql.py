@@ -1,0 +1,171 @@
+"""Reference SQL for DuckDB of the reports whose result it can state.
+
+Built on the shared CTEs of ``cohort_sql``; tests compare each with its query.
+"""
+
+from phenospark.phenotypes import glomerular as g
+from phenospark.queries.cohort_sql import ALL_CTES, ANY_DX, BROAD, ACUTE, GS, NEPHRO, MAX_AGE_DAYS, with_ctes
+
+_CODE_ROWS = ", ".join(
+    [f"({c}, 'broad')" for c in g.BROAD] + [f"({c}, 'acute')" for c in g.ACUTE]
+    + [f"({c}, 'gs')" for c in g.GLOMERULOSCLEROSIS]
+)
+
+CODESET_COVERAGE_SQL = f"""
+SELECT k.concept_id, k.tier, cs.omop_concept_id IS NOT NULL AS listed, cs.concept_name,
+       cs.nephrotic_syndrome, cs.nephritis
+FROM (VALUES {_CODE_ROWS}) k(concept_id, tier)
+LEFT JOIN condition_codeset cs ON cs.omop_concept_id = k.concept_id
+"""
+
+DIAGNOSIS_CODE_FREQUENCY_SQL = f"""
+SELECT k.concept_id, k.tier,
+  (SELECT count(*) FROM condition_occurrence c WHERE c.condition_concept_id = k.concept_id) AS row_count,
+  (SELECT count(DISTINCT c.person_id) FROM condition_occurrence c WHERE c.condition_concept_id = k.concept_id) AS patients,
+  (SELECT count(DISTINCT c.person_id) FROM condition_occurrence c JOIN person p ON p.person_id = c.person_id
+     WHERE c.condition_concept_id = k.concept_id AND p.birth_datetime IS NOT NULL
+       AND c.condition_start_date - CAST(p.birth_datetime AS DATE) <= {MAX_AGE_DAYS}) AS young_patients
+FROM (VALUES {_CODE_ROWS}) k(concept_id, tier)
+"""
+
+PROBLEM_LIST_TYPE_AUDIT_SQL = f"""
+SELECT CASE WHEN condition_concept_id IN ({BROAD}) THEN 'broad'
+            WHEN condition_concept_id IN ({ACUTE}) THEN 'acute' ELSE 'gs' END AS tier,
+       CASE WHEN condition_type_concept_id IS NULL THEN 'null'
+            WHEN condition_type_concept_id = 38000245 THEN 'pl'
+            WHEN condition_type_concept_id IN (2000000089, 2000000090, 2000000091) THEN 'alt'
+            ELSE 'other' END AS type_class,
+       count(*) AS row_count, count(DISTINCT person_id) AS patients
+FROM condition_occurrence WHERE condition_concept_id IN ({ANY_DX})
+GROUP BY 1, 2
+"""
+
+AGE_AT_FIRST_DIAGNOSIS_SQL = f"""
+SELECT c.person_id, CAST(p.birth_datetime AS DATE) AS birth_date, min(c.condition_start_date) AS first_dx_date,
+       min(c.condition_start_date) - CAST(p.birth_datetime AS DATE) AS age_days
+FROM condition_occurrence c JOIN person p ON p.person_id = c.person_id
+WHERE c.condition_concept_id IN ({ANY_DX}) AND p.birth_datetime IS NOT NULL
+GROUP BY c.person_id, p.birth_datetime
+"""
+
+NEPHROLOGY_VISIT_COUNTS_SQL = f"""
+SELECT v.person_id, count(DISTINCT v.visit_occurrence_id) AS nephrology_visits,
+       min(v.visit_start_date) AS first_visit_date, max(v.visit_start_date) AS last_visit_date
+FROM visit_occurrence v
+LEFT JOIN care_site s ON s.care_site_id = v.care_site_id
+LEFT JOIN provider pr ON pr.provider_id = v.provider_id
+WHERE (s.specialty_concept_id IN ({NEPHRO}) OR pr.specialty_concept_id IN ({NEPHRO})) AND v.person_id IS NOT NULL
+GROUP BY v.person_id
+"""
+
+BIOPSY_TEXT_AUDIT_SQL = """
+SELECT procedure_source_value, count(*) AS row_count, count(DISTINCT person_id) AS patients,
+       coalesce(lower(procedure_source_value) LIKE '%renal%', false) AS counts_as_biopsy
+FROM procedure_occurrence WHERE procedure_concept_id = 2211783
+GROUP BY procedure_source_value
+"""
+
+DEATH_RECORD_CONFLICTS_SQL = """
+SELECT d.person_id, count(*) AS death_rows, count(DISTINCT d.death_date) AS distinct_dates,
+       d.person_id IN (SELECT person_id FROM person) AS in_person
+FROM death d GROUP BY d.person_id HAVING count(*) > 1
+"""
+
+DROPPED_FOR_MISSING_BIRTH_SQL = f"""
+SELECT c.person_id, CASE WHEN p.person_id IS NULL THEN 'no_person' ELSE 'no_birth' END AS reason, count(*) AS dx_rows
+FROM condition_occurrence c LEFT JOIN person p ON p.person_id = c.person_id
+WHERE c.condition_concept_id IN ({ANY_DX}) AND (p.person_id IS NULL OR p.birth_datetime IS NULL)
+GROUP BY 1, 2
+"""
+
+REVIEWER_AGREEMENT_SQL = """
+SELECT count(*) AS multi_reviewed, count(*) FILTER (WHERE lo = hi) AS agreeing,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE lo = hi)) / count(*) END AS agreement
+FROM (SELECT person_id, min(lower(trim(verdict))) AS lo, max(lower(trim(verdict))) AS hi
+      FROM chart_review GROUP BY person_id HAVING count(*) >= 2)
+"""
+
+CASE_ROUTES_SQL = with_ctes("""
+SELECT c.person_id,
+  EXISTS (SELECT 1 FROM combined x WHERE x.person_id = c.person_id AND x.total_visit_count >= 2) AS by_encounters,
+  EXISTS (SELECT 1 FROM timeline t WHERE t.person_id = c.person_id
+          AND (t.transplant_date IS NULL OR t.biopsy_date < t.transplant_date)) AS by_biopsy,
+  (SELECT max(total_visit_count) FROM combined x WHERE x.person_id = c.person_id) AS max_total
+FROM cases c
+""")
+
+DECEASED_QUALIFIERS_SQL = with_ctes("""
+SELECT q.person_id, count(*) AS death_rows, max(d.death_date) AS latest_death_date
+FROM (SELECT person_id FROM combined WHERE total_visit_count >= 2
+      UNION SELECT person_id FROM timeline WHERE transplant_date IS NULL OR biopsy_date < transplant_date) q
+JOIN death d ON d.person_id = q.person_id
+GROUP BY q.person_id
+""")
+
+BIOPSY_TRANSPLANT_INTERVAL_SQL = with_ctes("""
+SELECT person_id, biopsy_date, transplant_date, transplant_date - biopsy_date AS days_to_transplant
+FROM timeline WHERE transplant_date IS NOT NULL
+""")
+
+TRANSPLANT_WITHOUT_BIOPSY_SQL = with_ctes(f"""
+SELECT tx.person_id, tx.transplant_date FROM tx
+WHERE tx.person_id NOT IN (SELECT person_id FROM bx)
+  AND tx.person_id IN (SELECT person_id FROM condition_occurrence WHERE condition_concept_id IN ({ANY_DX}))
+""")
+
+CASE_COHORT_MERGED_TIERS_SQL = with_ctes("""
+SELECT person_id FROM (
+  SELECT person_id FROM combined GROUP BY person_id HAVING sum(total_visit_count) >= 2
+  UNION
+  SELECT person_id FROM timeline WHERE transplant_date IS NULL OR biopsy_date < transplant_date
+) WHERE person_id NOT IN (SELECT person_id FROM death)
+""")
+
+NEPHROLOGY_VISIT_DISTRIBUTION_SQL = with_ctes(f"""
+SELECT nephrology_visits, count(*) AS patients FROM (
+  SELECT v.person_id, count(DISTINCT v.visit_occurrence_id) AS nephrology_visits
+  FROM visit_occurrence v
+  LEFT JOIN care_site s ON s.care_site_id = v.care_site_id
+  LEFT JOIN provider pr ON pr.provider_id = v.provider_id
+  WHERE (s.specialty_concept_id IN ({NEPHRO}) OR pr.specialty_concept_id IN ({NEPHRO})) AND v.person_id IS NOT NULL
+  GROUP BY v.person_id
+) WHERE person_id NOT IN (SELECT person_id FROM cases)
+GROUP BY nephrology_visits
+""")
+
+NEAR_CASE_DIAGNOSES_SQL = with_ctes(f"""
+SELECT n.person_id, n.total_count,
+  count(DISTINCT c.condition_start_date) AS any_dx_dates,
+  count(DISTINCT CASE WHEN c.condition_concept_id IN ({BROAD}) THEN c.condition_start_date END) AS broad_dates,
+  count(DISTINCT CASE WHEN c.condition_concept_id IN ({ACUTE}) THEN c.condition_start_date END) AS acute_dates,
+  count(DISTINCT CASE WHEN c.condition_concept_id IN ({GS}) THEN c.condition_start_date END) AS gs_dates
+FROM near n LEFT JOIN condition_occurrence c ON c.person_id = n.person_id AND c.condition_concept_id IN ({ANY_DX})
+GROUP BY n.person_id, n.total_count
+""")
+
+CASES_BY_BIRTH_YEAR_SQL = with_ctes("""
+SELECT year(CAST(p.birth_datetime AS DATE)) AS birth_year, sum(m.c) AS cases, sum(m.n) AS near_cases
+FROM (SELECT person_id, 1 AS c, 0 AS n FROM cases UNION ALL SELECT person_id, 0, 1 FROM near) m
+LEFT JOIN person p ON p.person_id = m.person_id
+GROUP BY 1
+""")
+
+REPORT_SQL = {
+    "codeset_coverage": CODESET_COVERAGE_SQL,
+    "diagnosis_code_frequency": DIAGNOSIS_CODE_FREQUENCY_SQL,
+    "problem_list_type_audit": PROBLEM_LIST_TYPE_AUDIT_SQL,
+    "age_at_first_diagnosis": AGE_AT_FIRST_DIAGNOSIS_SQL,
+    "nephrology_visit_counts": NEPHROLOGY_VISIT_COUNTS_SQL,
+    "biopsy_text_audit": BIOPSY_TEXT_AUDIT_SQL,
+    "death_record_conflicts": DEATH_RECORD_CONFLICTS_SQL,
+    "dropped_for_missing_birth": DROPPED_FOR_MISSING_BIRTH_SQL,
+    "reviewer_agreement": REVIEWER_AGREEMENT_SQL,
+    "case_routes": CASE_ROUTES_SQL,
+    "deceased_qualifiers": DECEASED_QUALIFIERS_SQL,
+    "biopsy_transplant_interval": BIOPSY_TRANSPLANT_INTERVAL_SQL,
+    "transplant_without_biopsy": TRANSPLANT_WITHOUT_BIOPSY_SQL,
+    "case_cohort_merged_tiers": CASE_COHORT_MERGED_TIERS_SQL,
+    "nephrology_visit_distribution": NEPHROLOGY_VISIT_DISTRIBUTION_SQL,
+    "near_case_diagnoses": NEAR_CASE_DIAGNOSES_SQL,
+    "cases_by_birth_year": CASES_BY_BIRTH_YEAR_SQL,
+}
