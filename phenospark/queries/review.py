@@ -147,7 +147,7 @@ def review_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
             "label", (F.col("verdict") == "confirmed").cast("double")
         )
     ).checkpoint()
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(labelled)
+    model = LogisticRegression(maxIter=20, regParam=0.01).fit(labelled)
     candidates = feats.where(F.col("grp").isNotNull()).join(
         verdicts.select("person_id", F.lit(True).alias("reviewed")), "person_id", "left"
     ).withColumn("reviewed", F.coalesce(F.col("reviewed"), F.lit(False)))

@@ -1,0 +1,51 @@
+"""Each query with reference SQL equals DuckDB's answer over the same tables."""
+
+import pytest
+
+from conftest import data_dir
+from helpers import assert_same_rows, duck
+from phenospark.queries import codes, cohort, cohort_sql, quality, reports, report_sql, review
+
+QUERIES = {
+    "broad_evidence": (cohort.broad_evidence, cohort_sql.BROAD_EVIDENCE_SQL),
+    "specialist_evidence": (cohort.specialist_evidence, cohort_sql.SPECIALIST_EVIDENCE_SQL),
+    "single_date_patients": (cohort.single_date_patients, cohort_sql.SINGLE_DATE_PATIENTS_SQL),
+    "comorbid_evidence": (cohort.comorbid_evidence, cohort_sql.COMORBID_EVIDENCE_SQL),
+    "broad_counts": (cohort.broad_counts, cohort_sql.BROAD_COUNTS_SQL),
+    "specialist_counts": (cohort.specialist_counts, cohort_sql.SPECIALIST_COUNTS_SQL),
+    "comorbid_counts": (cohort.comorbid_counts, cohort_sql.COMORBID_COUNTS_SQL),
+    "combined_counts": (cohort.combined_counts, cohort_sql.COMBINED_COUNTS_SQL),
+    "first_biopsy": (cohort.first_biopsy, cohort_sql.FIRST_BIOPSY_SQL),
+    "first_transplant": (cohort.first_transplant, cohort_sql.FIRST_TRANSPLANT_SQL),
+    "biopsy_timeline": (cohort.biopsy_timeline, cohort_sql.BIOPSY_TIMELINE_SQL),
+    "case_cohort": (cohort.case_cohort, cohort_sql.CASE_COHORT_SQL),
+    "near_cases": (cohort.near_cases, cohort_sql.NEAR_CASES_SQL),
+    "evidence_timeline": (cohort.evidence_timeline, cohort_sql.EVIDENCE_TIMELINE_SQL),
+    "case_cohort_merged_tiers": (cohort.case_cohort_merged_tiers, report_sql.CASE_COHORT_MERGED_TIERS_SQL),
+    "codeset_coverage": (codes.codeset_coverage, report_sql.CODESET_COVERAGE_SQL),
+    "diagnosis_code_frequency": (codes.diagnosis_code_frequency, report_sql.DIAGNOSIS_CODE_FREQUENCY_SQL),
+    "problem_list_type_audit": (codes.problem_list_type_audit, report_sql.PROBLEM_LIST_TYPE_AUDIT_SQL),
+    "age_at_first_diagnosis": (codes.age_at_first_diagnosis, report_sql.AGE_AT_FIRST_DIAGNOSIS_SQL),
+    "biopsy_text_audit": (codes.biopsy_text_audit, report_sql.BIOPSY_TEXT_AUDIT_SQL),
+    "dropped_for_missing_birth": (codes.dropped_for_missing_birth, report_sql.DROPPED_FOR_MISSING_BIRTH_SQL),
+    "nephrology_visit_counts": (reports.nephrology_visit_counts, report_sql.NEPHROLOGY_VISIT_COUNTS_SQL),
+    "death_record_conflicts": (quality.death_record_conflicts, report_sql.DEATH_RECORD_CONFLICTS_SQL),
+    "reviewer_agreement": (review.reviewer_agreement, report_sql.REVIEWER_AGREEMENT_SQL),
+    "case_routes": (reports.case_routes, report_sql.CASE_ROUTES_SQL),
+    "deceased_qualifiers": (reports.deceased_qualifiers, report_sql.DECEASED_QUALIFIERS_SQL),
+    "biopsy_transplant_interval": (reports.biopsy_transplant_interval, report_sql.BIOPSY_TRANSPLANT_INTERVAL_SQL),
+    "transplant_without_biopsy": (reports.transplant_without_biopsy, report_sql.TRANSPLANT_WITHOUT_BIOPSY_SQL),
+    "nephrology_visit_distribution": (reports.nephrology_visit_distribution,
+                                      report_sql.NEPHROLOGY_VISIT_DISTRIBUTION_SQL),
+    "near_case_diagnoses": (reports.near_case_diagnoses, report_sql.NEAR_CASE_DIAGNOSES_SQL),
+    "cases_by_birth_year": (reports.cases_by_birth_year, report_sql.CASES_BY_BIRTH_YEAR_SQL),
+}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_equals_reference_sql(spark, name, dataset):
+    fn, sql = QUERIES[name]
+    d = data_dir(dataset)
+    sdf = fn(spark, d)
+    assert_same_rows(sdf, duck(d, sql))
