@@ -26,24 +26,24 @@ def not_in(
     false when S holds a NULL, and NULL (dropped) when x is NULL.  Spark plans a
     literal ``NOT IN`` subquery as a null-aware anti join that always
     broadcasts S; here S is joined with an ordinary anti join, which the planner
-    may shuffle when S is large, and one scalar subquery (how many values, how
-    many NULLs) settles the NULL cases once for the whole query.  Callers that
+    may shuffle when S is large, and one scalar subquery (does S hold a NULL,
+    is it empty) settles the NULL cases once for the whole query.  Callers that
     know S has no NULL (``excluded_may_hold_null=False``) skip the NULL count.
     """
     excluded_column = excluded_column or column
     values = excluded.select(F.col(excluded_column).alias("_excluded"))
+    # 0: S holds a NULL, nothing passes; 1: S is non-empty, non-NULL x not in S pass; 2: S is empty, all pass.
     if excluded_may_hold_null:
-        stats = values.select(
-            F.struct(
-                F.count(F.lit(1)).alias("n"),
-                F.count_if(F.col("_excluded").isNull()).alias("nulls"),
-            )
+        mode = values.select(
+            F.when(F.count_if(F.col("_excluded").isNull()) > 0, F.lit(0))
+            .when(F.count(F.lit(1)) == 0, F.lit(2))
+            .otherwise(F.lit(1))
         ).scalar()
-        size, nulls = stats.getField("n"), stats.getField("nulls")
     else:
-        size, nulls = values.select(F.count(F.lit(1))).scalar(), F.lit(0)
+        mode = values.select(F.when(F.count(F.lit(1)) == 0, F.lit(2)).otherwise(F.lit(1))).scalar()
     kept = rows.join(values, rows[column] == F.col("_excluded"), "left_anti")
-    return kept.where((nulls == 0) & (F.col(column).isNotNull() | (size == 0)))
+    needed = F.when(F.col(column).isNull(), F.lit(2)).otherwise(F.lit(1))
+    return kept.where(needed <= mode)
 
 
 def qualified_patients(by_counts: DataFrame, by_biopsy: DataFrame, keys: Sequence[str] = PERSON) -> DataFrame:
