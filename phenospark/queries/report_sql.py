@@ -4,7 +4,7 @@ Built on the shared CTEs of ``cohort_sql``; tests compare each with its query.
 """
 
 from phenospark.phenotypes import glomerular as g
-from phenospark.queries.cohort_sql import ALL_CTES, ANY_DX, BROAD, ACUTE, GS, NEPHRO, MAX_AGE_DAYS, with_ctes
+from phenospark.queries.cohort_sql import ACUTE, ANY_DX, BROAD, GS, MAX_AGE_DAYS, NEPHRO, cohort_ctes, with_ctes
 
 _CODE_ROWS = ", ".join(
     [f"({c}, 'broad')" for c in g.BROAD] + [f"({c}, 'acute')" for c in g.ACUTE]
@@ -169,3 +169,188 @@ REPORT_SQL = {
     "near_case_diagnoses": NEAR_CASE_DIAGNOSES_SQL,
     "cases_by_birth_year": CASES_BY_BIRTH_YEAR_SQL,
 }
+
+
+def _cases_under(conditions: str = "condition_occurrence", procedures: str = "procedure_occurrence",
+                 max_age_days: int = MAX_AGE_DAYS, uniform_flags: bool = False) -> str:
+    """A parenthesised query of the case list under other sources, age bound or flag rule."""
+    return "(" + with_ctes("SELECT person_id FROM cases",
+                           cohort_ctes(conditions, procedures, max_age_days, uniform_flags)) + ")"
+
+
+def _cut(table: str, date_col: str, cutoff: str) -> str:
+    return f"(SELECT * FROM {table} WHERE {date_col} <= DATE '{cutoff}')"
+
+
+def _as_of(cutoff: str) -> str:
+    return _cases_under(_cut("condition_occurrence", "condition_start_date", cutoff),
+                        _cut("procedure_occurrence", "procedure_date", cutoff))
+
+
+CASE_COHORT_AS_OF_SQL = "SELECT person_id FROM " + _as_of("2019-12-31")
+
+AGE_LIMIT_SWEEP_SQL = " UNION ALL ".join(
+    f"SELECT {years} AS age_limit_years, (SELECT count(*) FROM {_cases_under(max_age_days=g.max_age_days(years))}) AS cases"
+    for years in (18, 21, 25, 30)
+)
+
+_YEAR_LISTS = " UNION ALL ".join(
+    f"SELECT {y} AS y, person_id FROM {_as_of(f'{y}-12-31')}" for y in range(2009, 2025)
+)
+
+COHORT_GROWTH_BY_YEAR_SQL = f"""
+WITH lists AS ({_YEAR_LISTS}),
+years AS (SELECT range::INT AS y FROM range(2009, 2025))
+SELECT years.y AS as_of_year,
+  (SELECT count(*) FROM lists l WHERE l.y = years.y) AS cases,
+  (SELECT count(*) FROM lists l WHERE l.y = years.y
+     AND NOT EXISTS (SELECT 1 FROM lists p WHERE p.y = years.y - 1 AND p.person_id = l.person_id)) AS entered,
+  (SELECT count(*) FROM lists p WHERE p.y = years.y - 1
+     AND NOT EXISTS (SELECT 1 FROM lists l WHERE l.y = years.y AND l.person_id = p.person_id)) AS exited
+FROM years
+"""
+
+CASE_COHORT_UNIFORM_FLAGS_SQL = "SELECT person_id FROM " + _cases_under(uniform_flags=True)
+
+COHORT_OPTION_DIFF_SQL = f"""
+WITH d AS (SELECT person_id FROM {_cases_under()}),
+m AS ({CASE_COHORT_MERGED_TIERS_SQL}),
+u AS (SELECT person_id FROM {_cases_under(uniform_flags=True)}),
+everyone AS (SELECT person_id FROM d UNION SELECT person_id FROM m UNION SELECT person_id FROM u)
+SELECT e.person_id,
+  e.person_id IN (SELECT person_id FROM d) AS in_default,
+  e.person_id IN (SELECT person_id FROM m) AS in_merged,
+  e.person_id IN (SELECT person_id FROM u) AS in_uniform
+FROM everyone e
+"""
+
+CASES_BY_CARE_SITE_SQL = with_ctes(f"""
+SELECT s.care_site_id, coalesce(s.specialty_concept_id IN ({NEPHRO}), false) AS is_nephrology,
+  (SELECT count(DISTINCT v.person_id) FROM visit_occurrence v
+    WHERE v.care_site_id = s.care_site_id AND v.person_id IN (SELECT person_id FROM cases)) AS case_patients,
+  (SELECT count(DISTINCT v.person_id) FROM visit_occurrence v
+    WHERE v.care_site_id = s.care_site_id AND v.person_id IN (SELECT person_id FROM near)) AS near_case_patients
+FROM care_site s
+""")
+
+PROVIDER_CASE_LOAD_SQL = with_ctes(f"""
+SELECT p.provider_id,
+  count(DISTINCT v.visit_occurrence_id) AS visits,
+  count(DISTINCT v.person_id) AS patients,
+  count(DISTINCT CASE WHEN v.person_id IN (SELECT person_id FROM cases) THEN v.person_id END) AS case_patients,
+  count(DISTINCT CASE WHEN v.person_id IN (SELECT person_id FROM near) THEN v.person_id END) AS near_case_patients
+FROM provider p LEFT JOIN visit_occurrence v ON v.provider_id = p.provider_id
+WHERE p.specialty_concept_id IN ({NEPHRO})
+GROUP BY p.provider_id
+""")
+
+_REVIEW_CTES = """
+r AS (SELECT person_id, review_date, lower(trim(verdict)) AS v FROM chart_review),
+latest AS (
+  SELECT r.person_id, CASE WHEN min(v) = max(v) THEN min(v) ELSE 'uncertain' END AS verdict
+  FROM r WHERE r.review_date = (SELECT max(review_date) FROM r r2 WHERE r2.person_id = r.person_id)
+  GROUP BY r.person_id
+),
+graded AS (
+  SELECT verdict, CASE WHEN person_id IN (SELECT person_id FROM cases) THEN 'case'
+                       WHEN person_id IN (SELECT person_id FROM near) THEN 'near_case' ELSE 'other' END AS grp
+  FROM latest
+),
+"""
+
+CHART_REVIEW_PRECISION_SQL = with_ctes("""
+SELECT grp, count(*) AS reviewed,
+  count(*) FILTER (WHERE verdict = 'confirmed') AS confirmed,
+  count(*) FILTER (WHERE verdict = 'not_case') AS not_case,
+  count(*) FILTER (WHERE verdict = 'uncertain') AS uncertain,
+  CASE WHEN count(*) FILTER (WHERE verdict IN ('confirmed', 'not_case')) > 0
+       THEN (count(*) FILTER (WHERE verdict = 'confirmed'))
+            / (count(*) FILTER (WHERE verdict IN ('confirmed', 'not_case'))) END AS ppv
+FROM graded GROUP BY grp
+""", cohort_ctes() + _REVIEW_CTES)
+
+CLASSIFY_CONCEPTS_SQL = """
+SELECT c.*, cs.snomed_concept, cs.concept_name, cs.nephrotic_syndrome, cs.nephritis
+FROM condition_occurrence c LEFT JOIN condition_codeset cs ON cs.omop_concept_id = c.condition_concept_id
+"""
+
+CASE_SUBTYPE_SQL = with_ctes(f"""
+SELECT k.person_id, k.nephrotic, k.nephritis,
+  CASE WHEN k.nephrotic AND k.nephritis THEN 'both' WHEN k.nephrotic THEN 'nephrotic'
+       WHEN k.nephritis THEN 'nephritis' ELSE 'unclassified' END AS subtype
+FROM (
+  SELECT cs0.person_id,
+    coalesce(bool_or(cs.nephrotic_syndrome = 1), false) AS nephrotic,
+    coalesce(bool_or(cs.nephritis = 1), false) AS nephritis
+  FROM cases cs0
+  LEFT JOIN condition_occurrence c ON c.person_id = cs0.person_id AND c.condition_concept_id IN ({ANY_DX})
+  LEFT JOIN condition_codeset cs ON cs.omop_concept_id = c.condition_concept_id
+  GROUP BY cs0.person_id
+) k
+""")
+
+REFERENTIAL_INTEGRITY_REPORT_SQL = " UNION ALL ".join(
+    [
+        f"SELECT '{child}.{col}' AS reference, count(*) AS checked_rows, "
+        f"count(*) FILTER (WHERE {col} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)) AS broken_rows "
+        f"FROM {child} WHERE {col} IS NOT NULL"
+        for child, col, parent, pcol in (
+            ("condition_occurrence", "person_id", "person", "person_id"),
+            ("visit_occurrence", "person_id", "person", "person_id"),
+            ("procedure_occurrence", "person_id", "person", "person_id"),
+            ("death", "person_id", "person", "person_id"),
+            ("condition_occurrence", "visit_occurrence_id", "visit_occurrence", "visit_occurrence_id"),
+            ("procedure_occurrence", "visit_occurrence_id", "visit_occurrence", "visit_occurrence_id"),
+            ("condition_occurrence", "provider_id", "provider", "provider_id"),
+            ("visit_occurrence", "provider_id", "provider", "provider_id"),
+            ("visit_occurrence", "care_site_id", "care_site", "care_site_id"),
+        )
+    ]
+    + [
+        "SELECT 'condition_occurrence.visit_person', count(*), "
+        "count(*) FILTER (WHERE c.person_id IS DISTINCT FROM v.person_id) "
+        "FROM condition_occurrence c JOIN visit_occurrence v ON v.visit_occurrence_id = c.visit_occurrence_id"
+    ]
+)
+
+CONDITION_INGEST_SQL = (
+    "SELECT DISTINCT * FROM condition_occurrence WHERE person_id IN (SELECT person_id FROM person)"
+)
+PROCEDURE_INGEST_SQL = (
+    "SELECT DISTINCT * FROM procedure_occurrence WHERE person_id IN (SELECT person_id FROM person)"
+)
+CODESET_INGEST_SQL = "SELECT * FROM condition_codeset"
+
+NEPHROLOGY_VISIT_ALERTS_SQL = f"""
+SELECT person_id, visit_occurrence_id AS alert_visit_id, visit_start_date AS alert_date FROM (
+  SELECT person_id, visit_occurrence_id, visit_start_date,
+         row_number() OVER (PARTITION BY person_id ORDER BY visit_start_date, visit_occurrence_id) AS n
+  FROM (
+    SELECT DISTINCT v.person_id, v.visit_occurrence_id, v.visit_start_date
+    FROM visit_occurrence v
+    LEFT JOIN care_site s ON s.care_site_id = v.care_site_id
+    LEFT JOIN provider pr ON pr.provider_id = v.provider_id
+    WHERE (s.specialty_concept_id IN ({NEPHRO}) OR pr.specialty_concept_id IN ({NEPHRO}))
+      AND v.person_id IS NOT NULL
+  )
+) WHERE n = 3
+"""
+
+REPORT_SQL.update({
+    "case_cohort_as_of": CASE_COHORT_AS_OF_SQL,
+    "age_limit_sweep": AGE_LIMIT_SWEEP_SQL,
+    "cohort_growth_by_year": COHORT_GROWTH_BY_YEAR_SQL,
+    "case_cohort_uniform_flags": CASE_COHORT_UNIFORM_FLAGS_SQL,
+    "cohort_option_diff": COHORT_OPTION_DIFF_SQL,
+    "cases_by_care_site": CASES_BY_CARE_SITE_SQL,
+    "chart_review_precision": CHART_REVIEW_PRECISION_SQL,
+    "provider_case_load": PROVIDER_CASE_LOAD_SQL,
+    "classify_concepts": CLASSIFY_CONCEPTS_SQL,
+    "case_subtype": CASE_SUBTYPE_SQL,
+    "referential_integrity_report": REFERENTIAL_INTEGRITY_REPORT_SQL,
+    "condition_ingest": CONDITION_INGEST_SQL,
+    "procedure_ingest": PROCEDURE_INGEST_SQL,
+    "condition_stream_ingest": CONDITION_INGEST_SQL,
+    "codeset_ingest": CODESET_INGEST_SQL,
+    "nephrology_visit_alerts": NEPHROLOGY_VISIT_ALERTS_SQL,
+})

@@ -4,7 +4,7 @@ import pytest
 
 from conftest import data_dir
 from helpers import assert_same_rows, duck
-from phenospark.queries import codes, cohort, cohort_sql, quality, reports, report_sql, review
+from phenospark.queries import codes, cohort, cohort_sql, jobs, quality, reports, report_sql, review, streams
 
 QUERIES = {
     "broad_evidence": (cohort.broad_evidence, cohort_sql.BROAD_EVIDENCE_SQL),
@@ -39,6 +39,29 @@ QUERIES = {
                                       report_sql.NEPHROLOGY_VISIT_DISTRIBUTION_SQL),
     "near_case_diagnoses": (reports.near_case_diagnoses, report_sql.NEAR_CASE_DIAGNOSES_SQL),
     "cases_by_birth_year": (reports.cases_by_birth_year, report_sql.CASES_BY_BIRTH_YEAR_SQL),
+    "case_cohort_as_of": (reports.case_cohort_as_of, report_sql.CASE_COHORT_AS_OF_SQL),
+    "age_limit_sweep": (reports.age_limit_sweep, report_sql.AGE_LIMIT_SWEEP_SQL),
+    "cohort_growth_by_year": (reports.cohort_growth_by_year, report_sql.COHORT_GROWTH_BY_YEAR_SQL),
+    "case_cohort_uniform_flags": (cohort.case_cohort_uniform_flags, report_sql.CASE_COHORT_UNIFORM_FLAGS_SQL),
+    "cohort_option_diff": (reports.cohort_option_diff, report_sql.COHORT_OPTION_DIFF_SQL),
+    "cases_by_care_site": (reports.cases_by_care_site, report_sql.CASES_BY_CARE_SITE_SQL),
+    "provider_case_load": (reports.provider_case_load, report_sql.PROVIDER_CASE_LOAD_SQL),
+    "chart_review_precision": (review.chart_review_precision, report_sql.CHART_REVIEW_PRECISION_SQL),
+    "classify_concepts": (codes.classify_concepts, report_sql.CLASSIFY_CONCEPTS_SQL),
+    "case_subtype": (codes.case_subtype, report_sql.CASE_SUBTYPE_SQL),
+    "referential_integrity_report": (quality.referential_integrity_report,
+                                     report_sql.REFERENTIAL_INTEGRITY_REPORT_SQL),
+    "condition_ingest": (jobs.condition_ingest, report_sql.CONDITION_INGEST_SQL),
+    "procedure_ingest": (jobs.procedure_ingest, report_sql.PROCEDURE_INGEST_SQL),
+    "codeset_ingest": (jobs.codeset_ingest, report_sql.CODESET_INGEST_SQL),
+    "case_cohort_build": (jobs.case_cohort_build, cohort_sql.CASE_COHORT_SQL),
+    "near_case_build": (jobs.near_case_build, cohort_sql.NEAR_CASES_SQL),
+    "patient_lookup": (jobs.patient_lookup, cohort_sql.PATIENT_LOOKUP_SQL),
+    "nephrology_visit_alerts": (streams.nephrology_visit_alerts, report_sql.NEPHROLOGY_VISIT_ALERTS_SQL),
+    "condition_stream_ingest": (streams.condition_stream_ingest, report_sql.CONDITION_INGEST_SQL),
+    "case_cohort_streaming": (streams.case_cohort_streaming, cohort_sql.CASE_COHORT_SQL),
+    "near_cases_streaming": (streams.near_cases_streaming, cohort_sql.NEAR_CASES_SQL),
+    "broad_counts_streaming": (streams.broad_counts_streaming, cohort_sql.BROAD_COUNTS_SQL),
 }
 
 
