@@ -40,7 +40,11 @@ def not_in(
             .otherwise(F.lit(1))
         ).scalar()
     else:
-        mode = values.select(F.when(F.count(F.lit(1)) == 0, F.lit(2)).otherwise(F.lit(1))).scalar()
+        # Counting the same non-NULL values the anti join reads keeps both plans
+        # identical, so the subquery reuses the join side's shuffles.
+        mode = values.where(F.col("_excluded").isNotNull()).select(
+            F.when(F.count(F.lit(1)) == 0, F.lit(2)).otherwise(F.lit(1))
+        ).scalar()
     kept = rows.join(values, rows[column] == F.col("_excluded"), "left_anti")
     needed = F.when(F.col(column).isNull(), F.lit(2)).otherwise(F.lit(1))
     return kept.where(needed <= mode)
@@ -88,13 +92,33 @@ def near_cases(
     semantics before counting.
     """
     neph = nephrology_visits(visits.select("visit_occurrence_id", "person_id", "care_site_id", "provider_id"),
-                             care_sites, providers, definition)
-    remaining = not_in(neph, "person_id", cases, "person_id", excluded_may_hold_null=cases_may_hold_null)
-    return (
-        remaining.groupBy("person_id")
-        .agg(F.countDistinct("visit_occurrence_id").cast("bigint").alias("total_count"))
-        .where(F.col("total_count") >= definition.near_case_threshold)
+                             care_sites, providers, definition).select("visit_occurrence_id", "person_id")
+    threshold = definition.near_case_threshold
+    count = F.count_distinct("visit_occurrence_id").cast("bigint").alias("total_count")
+    if cases_may_hold_null:
+        remaining = not_in(neph, "person_id", cases, "person_id")
+        return remaining.groupBy("person_id").agg(count).where(F.col("total_count") >= threshold)
+    ids = cases.select("person_id").where(F.col("person_id").isNotNull())
+    known = (
+        neph.where(F.col("person_id").isNotNull())
+        .join(ids, "person_id", "left_anti")
+        .groupBy("person_id")
+        .agg(count)
+        .where(F.col("total_count") >= threshold)
+    )
+    # Visits without a patient pass NOT IN only when there are no cases at all.
+    # They form a single group, settled by one global aggregate over those
+    # visits and the case ids in the same query, so the case plan's shuffles
+    # are shared rather than recomputed in a subquery.
+    orphans = neph.where(F.col("person_id").isNull()).select("visit_occurrence_id", F.lit(0).alias("case_rows"))
+    markers = ids.select(F.lit(None).cast("bigint").alias("visit_occurrence_id"), F.lit(1).alias("case_rows"))
+    orphan_row = (
+        orphans.unionByName(markers)
+        .agg(count, F.sum("case_rows").alias("case_rows"))
+        .where((F.coalesce(F.col("case_rows"), F.lit(0)) == 0) & (F.col("total_count") >= threshold))
+        .select(F.lit(None).cast("bigint").alias("person_id"), "total_count")
     )
+    return known.unionByName(orphan_row)
 
 
 def patient_lookup(result: DataFrame, person_id: int) -> DataFrame:

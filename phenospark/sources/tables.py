@@ -57,9 +57,27 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+# Schemas already inferred per session and path.  Inferring a Parquet schema
+# runs a Spark job that reads file footers; the files themselves are listed
+# afresh on every read, so new data is always seen.
+_SCHEMAS: dict[tuple[int, str], T.StructType] = {}
+
+
+def clear_schema_cache() -> None:
+    """Forget inferred schemas, e.g. after a table was rewritten with new columns."""
+    _SCHEMAS.clear()
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one Parquet table named ``name`` from ``location``."""
-    return spark.read.parquet(table_path(location, name))
+    path = table_path(location, name)
+    key = (id(spark), path)
+    schema = _SCHEMAS.get(key)
+    if schema is None:
+        df = spark.read.parquet(path)
+        _SCHEMAS[key] = df.schema
+        return df
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_tables(spark: SparkSession, location: str, names=CLINICAL_TABLES) -> dict[str, DataFrame]:

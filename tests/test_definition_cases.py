@@ -276,3 +276,15 @@ def test_merged_rows_option(spark):
     plan = CasePlan(w.inputs(spark), GLOMERULAR.with_options(merge_tier_rows=True))
     assert {r.person_id for r in plan.case_cohort.collect()} == {1}
     assert [r.total_visit_count for r in plan.combined_counts.collect()] == [2]
+
+
+def test_visits_without_patient_pass_only_without_cases(spark):
+    w = World()
+    for vid in (301, 302, 303):
+        w.visits.append((vid, None, 2, 5, D1))
+    plan = CasePlan(w.inputs(spark))
+    assert [(r.person_id, r.total_count) for r in plan.near_cases().collect()] == [(None, 3)]
+    w.patient(1, visits=[(101, 1, 5), (102, 1, 5)])
+    b2(w)
+    plan = CasePlan(w.inputs(spark))
+    assert plan.near_cases().collect() == []
