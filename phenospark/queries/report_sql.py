@@ -4,7 +4,9 @@ Built on the shared CTEs of ``cohort_sql``; tests compare each with its query.
 """
 
 from phenospark.phenotypes import glomerular as g
-from phenospark.queries.cohort_sql import ACUTE, ANY_DX, BROAD, GS, MAX_AGE_DAYS, NEPHRO, cohort_ctes, with_ctes
+from phenospark.queries.cohort_sql import (
+    ACUTE, ANY_DX, BROAD, EVIDENCE_CTES, GS, MAX_AGE_DAYS, NEPHRO, cohort_ctes, with_ctes,
+)
 
 _CODE_ROWS = ", ".join(
     [f"({c}, 'broad')" for c in g.BROAD] + [f"({c}, 'acute')" for c in g.ACUTE]
@@ -354,3 +356,176 @@ REPORT_SQL.update({
     "codeset_ingest": CODESET_INGEST_SQL,
     "nephrology_visit_alerts": NEPHROLOGY_VISIT_ALERTS_SQL,
 })
+
+
+# Every evidence row with its survival mark, by comparing it with all the same
+# patient's evidence rows (a brute-force check of the overlap rules).
+EVIDENCE_SURVIVAL_SQL = with_ctes("""
+SELECT e.person_id, e.tier, e.v AS visit_occurrence_id, e.d AS condition_start_date, e.f AS problem_list_flag,
+  NOT CASE
+    WHEN e.f = 'no_flag' AND e.tier = 'broad' THEN false
+    WHEN e.f = 'no_flag' AND e.tier = 'acute' THEN EXISTS (
+      SELECT 1 FROM ev o WHERE o.person_id = e.person_id AND o.tier = 'broad'
+        AND (o.d = e.d OR o.v IS NOT DISTINCT FROM e.v))
+    WHEN e.f = 'no_flag' THEN EXISTS (
+      SELECT 1 FROM ev o WHERE o.person_id = e.person_id AND o.tier IN ('broad', 'acute')
+        AND ((o.f = 'flag' AND o.d = e.d) OR o.v IS NOT DISTINCT FROM e.v))
+    WHEN e.tier = 'broad' THEN EXISTS (
+      SELECT 1 FROM ev o WHERE o.person_id = e.person_id AND o.d = e.d AND o.tier = 'broad' AND o.f = 'no_flag')
+    WHEN e.tier = 'acute' THEN EXISTS (
+      SELECT 1 FROM ev o WHERE o.person_id = e.person_id AND o.d = e.d
+        AND (o.tier = 'broad' OR (o.tier = 'acute' AND o.f = 'no_flag')))
+    ELSE EXISTS (
+      SELECT 1 FROM ev o WHERE o.person_id = e.person_id AND o.d = e.d
+        AND (o.tier IN ('broad', 'acute') OR (o.tier = 'gs' AND o.f = 'no_flag')))
+  END AS counted
+FROM ev e
+""", EVIDENCE_CTES + """
+ev AS (
+  SELECT person_id, 'broad' AS tier, visit_occurrence_id AS v, d, f FROM ev_b
+  UNION ALL SELECT person_id, 'acute', visit_occurrence_id, d, f FROM ev_a
+  UNION ALL SELECT person_id, 'gs', visit_occurrence_id, d, f FROM ev_g
+),
+""")
+
+_ROUTES = """
+  SELECT person_id FROM combined WHERE total_visit_count >= 2
+  UNION
+  SELECT person_id FROM timeline WHERE transplant_date IS NULL OR biopsy_date < transplant_date
+"""
+
+# The statement continues the shared CTE list with one more.
+COHORT_ATTRITION_SQL = with_ctes(f"""
+, steps AS (
+  SELECT 'any_dx' AS step, person_id FROM condition_occurrence WHERE condition_concept_id IN ({ANY_DX})
+  UNION ALL SELECT 'evidence', person_id FROM ev_b
+  UNION ALL SELECT 'evidence', person_id FROM ev_a
+  UNION ALL SELECT 'evidence', person_id FROM ev_g
+  UNION ALL SELECT 'two_encounters', person_id FROM combined WHERE total_visit_count >= 2
+  UNION ALL SELECT 'biopsy_route', person_id FROM timeline WHERE transplant_date IS NULL OR biopsy_date < transplant_date
+  UNION ALL SELECT 'qualified', person_id FROM ({_ROUTES})
+  UNION ALL SELECT 'died', person_id FROM ({_ROUTES}) WHERE person_id IN (SELECT person_id FROM death)
+  UNION ALL SELECT 'cases', person_id FROM cases
+)
+SELECT n.step, count(DISTINCT s.person_id) AS patients
+FROM (VALUES ('any_dx'), ('evidence'), ('two_encounters'), ('biopsy_route'), ('qualified'), ('died'), ('cases')) n(step)
+LEFT JOIN steps s ON s.step = n.step
+GROUP BY n.step
+""")
+
+CASE_PROFILE_SQL = with_ctes(f"""
+SELECT c.person_id, CAST(p.birth_datetime AS DATE) AS birth_date, dx.first_dx_date, dx.last_dx_date, dx.dx_dates,
+       COALESCE(nv.n, 0) AS nephrology_visits, t.biopsy_date, t.transplant_date
+FROM cases c
+LEFT JOIN person p ON p.person_id = c.person_id
+LEFT JOIN (
+  SELECT person_id, min(condition_start_date) AS first_dx_date, max(condition_start_date) AS last_dx_date,
+         count(DISTINCT condition_start_date) AS dx_dates
+  FROM condition_occurrence WHERE condition_concept_id IN ({ANY_DX}) GROUP BY person_id
+) dx ON dx.person_id = c.person_id
+LEFT JOIN (
+  SELECT v.person_id, count(DISTINCT v.visit_occurrence_id) AS n
+  FROM visit_occurrence v
+  LEFT JOIN care_site s ON s.care_site_id = v.care_site_id
+  LEFT JOIN provider pr ON pr.provider_id = v.provider_id
+  WHERE s.specialty_concept_id IN ({NEPHRO}) OR pr.specialty_concept_id IN ({NEPHRO})
+  GROUP BY v.person_id
+) nv ON nv.person_id = c.person_id
+LEFT JOIN timeline t ON t.person_id = c.person_id
+""")
+
+COHORT_INVARIANTS_SQL = with_ctes(f"""
+SELECT check_name, violations, violations = 0 AS passed FROM (
+  SELECT 'case_not_near_case' AS check_name,
+         (SELECT count(*) FROM cases WHERE person_id IN (SELECT person_id FROM near)) AS violations
+  UNION ALL SELECT 'case_not_dead', (SELECT count(*) FROM cases WHERE person_id IN (SELECT person_id FROM death))
+  UNION ALL SELECT 'broad_pl_zero', (SELECT count(*) FROM combined WHERE biglist_pl > 0)
+  UNION ALL SELECT 'gs_pl_zero', (SELECT count(*) FROM combined WHERE gs_pl > 0)
+  UNION ALL SELECT 'merged_contains_default', (SELECT count(*) FROM cases WHERE person_id NOT IN (
+    SELECT person_id FROM (
+      SELECT person_id FROM combined GROUP BY person_id HAVING sum(total_visit_count) >= 2
+      UNION
+      SELECT person_id FROM timeline WHERE transplant_date IS NULL OR biopsy_date < transplant_date
+    ) WHERE person_id NOT IN (SELECT person_id FROM death)))
+  UNION ALL SELECT 'near_case_min_three', (SELECT count(*) FROM near WHERE total_count < 3)
+  UNION ALL SELECT 'cases_unique', (SELECT count(*) FROM (SELECT person_id FROM cases GROUP BY person_id HAVING count(*) > 1))
+)
+""")
+
+PATIENT_EVENT_TIMELINE_SQL = with_ctes("""
+SELECT DISTINCT e.person_id, m.cohort, e.kind, e.event_date, CAST(e.concept_id AS BIGINT) AS concept_id,
+       CAST(e.visit_occurrence_id AS BIGINT) AS visit_occurrence_id, e.source_value
+FROM (
+  SELECT person_id, 'visit' AS kind, visit_start_date AS event_date, visit_concept_id AS concept_id,
+         visit_occurrence_id, visit_source_value AS source_value FROM visit_occurrence
+  UNION ALL SELECT person_id, 'condition', condition_start_date, condition_concept_id, visit_occurrence_id,
+         condition_source_value FROM condition_occurrence
+  UNION ALL SELECT person_id, 'procedure', procedure_date, procedure_concept_id, visit_occurrence_id,
+         procedure_source_value FROM procedure_occurrence
+  UNION ALL SELECT person_id, 'death', death_date, cause_concept_id, NULL, NULL FROM death
+) e
+JOIN (SELECT person_id, 'case' AS cohort FROM cases UNION ALL SELECT person_id, 'near_case' FROM near) m
+  ON m.person_id = e.person_id
+""")
+
+# The tables profiled by the NULL and repeated-row reports.
+_PROFILED = (
+    "person", "condition_occurrence", "visit_occurrence", "care_site", "provider",
+    "procedure_occurrence", "death", "condition_codeset", "chart_review",
+)
+
+# DuckDB's COLUMNS(*) and UNPIVOT turn one aggregate row per table into one row per column.
+COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, lower(column_name) AS column_name, n AS row_count, n - present AS null_count
+FROM (UNPIVOT (SELECT count(*) AS n, count(COLUMNS(*)) FROM {t}) ON COLUMNS(* EXCLUDE (n))
+      INTO NAME column_name VALUE present)"""
+    for t in _PROFILED
+)
+
+# ``#1`` is the table's first column.
+REPEATED_ROW_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS row_count,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,
+  count(DISTINCT #1) AS key_values,
+  (SELECT count(*) FROM (SELECT k FROM (SELECT #1 AS k FROM {t}) WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1))
+    AS repeated_keys
+FROM {t}"""
+    for t in _PROFILED
+)
+
+INPUT_SCHEMA_CHECK_SQL = """
+SELECT r.table_name, r.column_name, r.expected_type, c.data_type IS NOT NULL AS present,
+  COALESCE(CASE r.expected_type
+    WHEN 'bigint' THEN c.data_type IN ('BIGINT', 'INTEGER', 'SMALLINT', 'TINYINT')
+    WHEN 'date' THEN c.data_type = 'DATE'
+    WHEN 'timestamp' THEN c.data_type LIKE 'TIMESTAMP%'
+    WHEN 'string' THEN c.data_type = 'VARCHAR'
+  END, false) AS type_ok
+FROM (VALUES
+  ('person', 'person_id', 'bigint'), ('person', 'birth_datetime', 'timestamp'),
+  ('condition_occurrence', 'person_id', 'bigint'), ('condition_occurrence', 'visit_occurrence_id', 'bigint'),
+  ('condition_occurrence', 'provider_id', 'bigint'), ('condition_occurrence', 'condition_concept_id', 'bigint'),
+  ('condition_occurrence', 'condition_type_concept_id', 'bigint'),
+  ('condition_occurrence', 'condition_start_date', 'date'),
+  ('visit_occurrence', 'visit_occurrence_id', 'bigint'), ('visit_occurrence', 'person_id', 'bigint'),
+  ('visit_occurrence', 'care_site_id', 'bigint'), ('visit_occurrence', 'provider_id', 'bigint'),
+  ('care_site', 'care_site_id', 'bigint'), ('care_site', 'specialty_concept_id', 'bigint'),
+  ('provider', 'provider_id', 'bigint'), ('provider', 'specialty_concept_id', 'bigint'),
+  ('procedure_occurrence', 'person_id', 'bigint'), ('procedure_occurrence', 'procedure_concept_id', 'bigint'),
+  ('procedure_occurrence', 'procedure_date', 'date'), ('procedure_occurrence', 'procedure_source_value', 'string'),
+  ('death', 'person_id', 'bigint')
+) r(table_name, column_name, expected_type)
+LEFT JOIN information_schema.columns c
+  ON c.table_name = r.table_name AND lower(c.column_name) = r.column_name
+"""
+
+REPORT_SQL.update({
+    "evidence_survival": EVIDENCE_SURVIVAL_SQL,
+    "cohort_attrition": COHORT_ATTRITION_SQL,
+    "case_profile": CASE_PROFILE_SQL,
+    "cohort_invariants": COHORT_INVARIANTS_SQL,
+    "patient_event_timeline": PATIENT_EVENT_TIMELINE_SQL,
+    "column_null_profile": COLUMN_NULL_PROFILE_SQL,
+    "repeated_row_report": REPEATED_ROW_REPORT_SQL,
+    "input_schema_check": INPUT_SCHEMA_CHECK_SQL,
+})

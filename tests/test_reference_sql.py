@@ -62,6 +62,14 @@ QUERIES = {
     "case_cohort_streaming": (streams.case_cohort_streaming, cohort_sql.CASE_COHORT_SQL),
     "near_cases_streaming": (streams.near_cases_streaming, cohort_sql.NEAR_CASES_SQL),
     "broad_counts_streaming": (streams.broad_counts_streaming, cohort_sql.BROAD_COUNTS_SQL),
+    "evidence_survival": (cohort.evidence_survival, report_sql.EVIDENCE_SURVIVAL_SQL),
+    "cohort_attrition": (reports.cohort_attrition, report_sql.COHORT_ATTRITION_SQL),
+    "case_profile": (reports.case_profile, report_sql.CASE_PROFILE_SQL),
+    "cohort_invariants": (reports.cohort_invariants, report_sql.COHORT_INVARIANTS_SQL),
+    "patient_event_timeline": (reports.patient_event_timeline, report_sql.PATIENT_EVENT_TIMELINE_SQL),
+    "column_null_profile": (quality.column_null_profile, report_sql.COLUMN_NULL_PROFILE_SQL),
+    "repeated_row_report": (quality.repeated_row_report, report_sql.REPEATED_ROW_REPORT_SQL),
+    "input_schema_check": (quality.input_schema_check, report_sql.INPUT_SCHEMA_CHECK_SQL),
 }
 
 
