@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phenospark.operators import cohorts, evidence
+from phenospark.operators import cohorts, evidence, onset
 from phenospark.phenotypes.glomerular import GLOMERULAR
 from phenospark.plans.case_plan import CasePlan, age_limits, as_of_date, as_of_years
 from phenospark.sources.tables import load_inputs
@@ -369,43 +369,27 @@ def patient_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_index_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date each case first met the definition, and by which route.
-
-    For the encounter route it is the date of the case's second counted
-    encounter in time (a counted visit dates from its earliest counted
-    diagnosis; a counted problem-list entry from its date).  For the biopsy
-    route it is the later of the first qualifying biopsy and the first listed
-    diagnosis.  A case meeting both routes takes the earlier date.  Columns:
-    ``person_id, index_date, route`` ('encounters' or 'biopsy').
+    """The first date on which each case met the definition, and by which route.
+
+    The index date is the earliest cutoff c at which the case list computed
+    from the diagnoses and procedures recorded up to c includes the patient
+    (see ``operators.onset``).  The encounter route's date is found from the
+    intervals over which each counted item counts; the biopsy route's is the
+    later of the first qualifying biopsy and the first listed diagnosis.  A
+    case meeting both takes the earlier date; a tie is reported as
+    'encounters'.  Columns: ``person_id, index_date, route`` ('encounters' or
+    'biopsy').
     """
     inputs = load_inputs(spark, data_dir)
     plan = CasePlan(inputs)
+    d = plan.definition
     cases = plan.case_cohort
-    counted = plan.survival.where(F.col("counted")).join(cases, "person_id", "left_semi")
-    items = counted.groupBy(
-        "person_id", "tier", "problem_list_flag",
-        F.when(F.col("problem_list_flag") == "no_flag", F.coalesce(F.col("visit_occurrence_id"), F.lit(1)))
-        .otherwise(F.unix_date("condition_start_date").cast("bigint")).alias("item"),
-    ).agg(F.min("condition_start_date").alias("item_date"))
-    keyed = items.select("person_id", F.struct("item_date", "tier", "problem_list_flag", "item").alias("k"))
-    first = keyed.groupBy("person_id").agg(F.min("k").alias("first"))
-    second = keyed.join(first, "person_id").where(F.col("k") > F.col("first")).groupBy("person_id").agg(
-        F.min("k.item_date").alias("encounter_date")
-    )
-    s = plan.summary.join(cases, "person_id", "left_semi")
-    dx_first = evidence.kidney_diagnoses(inputs.condition_occurrence).join(cases, "person_id", "left_semi").groupBy(
-        "person_id"
-    ).agg(F.min("condition_start_date").alias("first_dx_date"))
-    routes = (
-        s.select("person_id", "by_encounters", "by_biopsy", "biopsy_date")
-        .join(second, "person_id", "left")
-        .join(dx_first, "person_id", "left")
-        .select(
-            "person_id",
-            F.when(F.col("by_encounters"), F.col("encounter_date")).alias("enc"),
-            F.when(F.col("by_biopsy"), F.greatest("biopsy_date", "first_dx_date")).alias("bx"),
-        )
+    marked = plan.marked.join(cases, "person_id", "left_semi")
+    encounter_dates = onset.encounter_onset(marked, d.case_threshold, d.merge_tier_rows)
+    first_dx = (
+        evidence.kidney_diagnoses(inputs.condition_occurrence)
+        .join(cases, "person_id", "left_semi")
+        .groupBy("person_id")
+        .agg(F.min("condition_start_date").alias("first_dx_date"))
     )
-    index = F.least("enc", "bx")
-    route = F.when(F.col("bx").isNull() | (F.col("enc") <= F.col("bx")), F.lit("encounters")).otherwise(F.lit("biopsy"))
-    return routes.select("person_id", index.alias("index_date"), route.alias("route"))
+    return onset.onset(plan.summary, encounter_dates, first_dx, cases)

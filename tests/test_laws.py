@@ -1,11 +1,13 @@
 """Laws the results keep, and plan shapes that matter at scale."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from helpers import spark_rows
 from phenospark.operators import encounters
-from phenospark.plans.case_plan import CasePlan, age_limits, as_of_years
+from phenospark.plans.case_plan import CasePlan, Scenarios, age_limits, as_of_years
 from phenospark.queries import approx, codes, reports
 from phenospark.sources.tables import load_inputs
 
@@ -56,6 +58,27 @@ def test_scenarios_equal_separate_runs(spark):
     assert spark_rows(limits) == spark_rows(CasePlan(inputs).case_cohort)
 
 
+def _index_date_disagreements(spark, d):
+    """Cases not on the as-of list at their index date, or already on it the day before."""
+    idx = reports.case_index_date(spark, d).collect()
+    days = sorted({r.index_date for r in idx} | {r.index_date - dt.timedelta(days=1) for r in idx})
+    as_of = Scenarios("as_of_date", tuple(x.isoformat() for x in days), cutoff_of=lambda v: v)
+    listed = {(r.as_of_date, r.person_id) for r in CasePlan(load_inputs(spark, d), scenarios=as_of).case_cohort.collect()}
+    missing = [r for r in idx if (r.index_date.isoformat(), r.person_id) not in listed]
+    early = [r for r in idx if ((r.index_date - dt.timedelta(days=1)).isoformat(), r.person_id) in listed]
+    return idx, missing, early
+
+
+def test_index_date_is_first_as_of_date_listed(spark):
+    """Brute force: the index date is exactly the first cutoff whose case list holds the patient."""
+    for d in (data_dir("sf0.01"), data_dir("odd")):
+        idx, missing, early = _index_date_disagreements(spark, d)
+        assert idx and missing == [] and early == []
+        assert spark_rows(reports.case_index_date(spark, d).select("person_id")) == spark_rows(
+            CasePlan(load_inputs(spark, d)).case_cohort
+        )
+
+
 def test_growth_years_are_whole(spark):
     rows = reports.cohort_growth_by_year(spark, data_dir("sf0.01")).orderBy("as_of_year").collect()
     assert [r.as_of_year for r in rows] == list(range(2009, 2025))
