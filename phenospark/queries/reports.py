@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from phenospark.operators import cohorts, evidence, onset
 from phenospark.phenotypes.glomerular import GLOMERULAR
@@ -52,15 +53,30 @@ def cohort_growth_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     plan = _plan(spark, data_dir, scenarios=as_of_years(GROWTH_FIRST_YEAR, GROWTH_LAST_YEAR))
     lists = plan.case_cohort.select("as_of_year", "person_id")
-    previous = lists.select((F.col("as_of_year") + 1).alias("as_of_year"), "person_id", F.lit(True).alias("before"))
-    now = lists.withColumn("now", F.lit(True))
-    moves = now.join(previous, ["as_of_year", "person_id"], "full").where(
-        F.col("as_of_year") <= GROWTH_LAST_YEAR
+    # A patient has at most one row per report year, so each window partition
+    # is small; lag and lead stand in for a self-join of the yearly lists.
+    by_patient = Window.partitionBy("person_id").orderBy("as_of_year")
+    year = F.col("as_of_year")
+    marked = lists.select(
+        "as_of_year",
+        F.coalesce(F.lag(year).over(by_patient) != year - 1, F.lit(True)).cast("int").alias("entered"),
+        F.coalesce(F.lead(year).over(by_patient) != year + 1, F.lit(True)).cast("int").alias("leaves"),
     )
-    per_year = moves.groupBy("as_of_year").agg(
-        F.count_if(F.col("now")).alias("cases"),
-        F.count_if(F.col("now") & F.col("before").isNull()).alias("entered"),
-        F.count_if(F.col("before") & F.col("now").isNull()).alias("exited"),
+    # A row counts toward its own year, and marks an exit in the next year
+    # when the patient is not in that year's list.
+    events = marked.select(
+        F.explode(
+            F.array(
+                F.struct(year.alias("as_of_year"), F.lit(1).alias("now"), F.col("entered"), F.lit(0).alias("exited")),
+                F.struct((year + 1).alias("as_of_year"), F.lit(0).alias("now"), F.lit(0).alias("entered"),
+                         F.col("leaves").alias("exited")),
+            )
+        ).alias("e")
+    ).select("e.*")
+    per_year = events.where(F.col("as_of_year") <= GROWTH_LAST_YEAR).groupBy("as_of_year").agg(
+        F.sum("now").alias("cases"),
+        F.sum("entered").alias("entered"),
+        F.sum("exited").alias("exited"),
     )
     years = _values(spark, "as_of_year", range(GROWTH_FIRST_YEAR, GROWTH_LAST_YEAR + 1), "int")
     return years.join(per_year, "as_of_year", "left").select(
