@@ -109,11 +109,14 @@ def cohort_option_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     merged = cohorts.exclude_deceased(base.summary.where(merged_rule).select("person_id"), inputs.death)
     uniform = CasePlan(inputs, GLOMERULAR.with_options(uniform_flags=True)).case_cohort
-    default = base.case_cohort
-    everyone = default.unionByName(merged).unionByName(uniform).distinct()
-    out = _flag_in(everyone, default, "in_default")
-    out = _flag_in(out, merged, "in_merged")
-    return _flag_in(out, uniform, "in_uniform").select("person_id", "in_default", "in_merged", "in_uniform")
+    # One tagged union and one per-patient aggregate mark membership in all
+    # three lists with a single shuffle, instead of a join per list.
+    lists = {"in_default": base.case_cohort, "in_merged": merged, "in_uniform": uniform}
+    tagged = None
+    for name, members in lists.items():
+        rows = members.select("person_id", *[F.lit(other == name).alias(other) for other in lists])
+        tagged = rows if tagged is None else tagged.unionByName(rows)
+    return tagged.groupBy("person_id").agg(*[F.max(name).alias(name) for name in lists])
 
 
 def case_routes(spark: SparkSession, data_dir: str) -> DataFrame:
