@@ -292,7 +292,14 @@ def provider_case_load(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = inputs.visit_occurrence.select("provider_id", "visit_occurrence_id", "person_id").join(
         provs, "provider_id", "left_semi"
     )
-    visits = _flag_in(_flag_in(visits, cases, "is_case"), near, "is_near")
+    # Both lists are folded into one membership row per patient, so the visits take one join.
+    members = (
+        cases.select("person_id", F.lit(True).alias("is_case"), F.lit(False).alias("is_near"))
+        .unionByName(near.select("person_id", F.lit(False).alias("is_case"), F.lit(True).alias("is_near")))
+        .groupBy("person_id")
+        .agg(F.max("is_case").alias("is_case"), F.max("is_near").alias("is_near"))
+    )
+    visits = visits.join(members, "person_id", "left").fillna(False, subset=["is_case", "is_near"])
     load = visits.groupBy("provider_id").agg(
         F.count_distinct("visit_occurrence_id").alias("visits"),
         F.count_distinct("person_id").alias("patients"),
