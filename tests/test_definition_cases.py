@@ -9,6 +9,8 @@ from cohort_builder import (
 )
 from phenospark.phenotypes.glomerular import GLOMERULAR
 from phenospark.plans.case_plan import CasePlan
+from phenospark.queries import reports
+from phenospark.sources.tables import CLINICAL_TABLES
 
 
 def _run(spark, world, definition=GLOMERULAR):
@@ -288,3 +290,26 @@ def test_visits_without_patient_pass_only_without_cases(spark):
     b2(w)
     plan = CasePlan(w.inputs(spark))
     assert plan.near_cases().collect() == []
+
+
+def test_growth_counts_a_patient_who_leaves_and_returns(spark, scratch_dir):
+    """A case drops out when a second broad date closes the glomerulosclerosis gate, and returns later."""
+    w = World()
+    w.patient(1)
+    w.dx(1, 101, dt.date(2010, 3, 1))
+    w.dx(1, 102, dt.date(2010, 6, 1), code=GS_CODE)
+    w.dx(1, 103, dt.date(2010, 9, 1), code=GS_CODE)
+    w.dx(1, 101, dt.date(2012, 3, 1))  # same visit, second broad date: gs stops counting
+    w.dx(1, 104, dt.date(2014, 3, 1))  # a second broad visit: a case again
+    w.patient(2)
+    w.dx(2, 201, dt.date(2015, 2, 1))
+    w.dx(2, 202, dt.date(2015, 5, 1))
+    inputs = w.inputs(spark)
+    for name in CLINICAL_TABLES:
+        inputs.table(name).write.parquet(f"{scratch_dir}/{name}.parquet")
+    rows = {r.as_of_year: (r.cases, r.entered, r.exited)
+            for r in reports.cohort_growth_by_year(spark, scratch_dir).collect()}
+    expected = {2009: (0, 0, 0), 2010: (1, 1, 0), 2011: (1, 0, 0), 2012: (0, 0, 1), 2013: (0, 0, 0),
+                2014: (1, 1, 0), 2015: (2, 1, 0)}
+    expected.update({y: (2, 0, 0) for y in range(2016, 2025)})
+    assert rows == expected
