@@ -28,12 +28,6 @@ def _plan(spark: SparkSession, data_dir: str, definition=GLOMERULAR, scenarios=N
     return CasePlan(load_inputs(spark, data_dir), definition, scenarios)
 
 
-def _flag_in(df: DataFrame, other: DataFrame, name: str, key: str = "person_id") -> DataFrame:
-    """Add boolean ``name``: whether the row's ``key`` appears in ``other`` (a semi-join mark)."""
-    marks = other.select(key).distinct().withColumn(name, F.lit(True))
-    return df.join(marks, key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
-
-
 def _values(spark: SparkSession, column: str, values, type_name: str) -> DataFrame:
     """A one-column frame of report parameters (years, limits)."""
     return spark.createDataFrame([(v,) for v in values], f"{column} {type_name}")
