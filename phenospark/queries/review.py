@@ -136,12 +136,14 @@ def review_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
     inputs = load_inputs(spark, data_dir)
-    feats = candidate_features(inputs)
+    # Training and scoring both read the features; checkpointing them to the
+    # shared checkpoint folder runs the cohort plan once for both.
+    feats = candidate_features(inputs).checkpoint()
     verdicts = latest_verdicts(read_table(spark, data_dir, "chart_review"))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     # The optimiser makes one pass per iteration; checkpointing the training
-    # rows to the shared checkpoint folder keeps each pass from replaying the
-    # whole cohort plan, and survives the loss of an executor.
+    # rows keeps each pass from replaying the verdict join, and survives the
+    # loss of an executor.
     labelled = assembler.transform(
         feats.join(verdicts.where(F.col("verdict").isin("confirmed", "not_case")), "person_id").withColumn(
             "label", (F.col("verdict") == "confirmed").cast("double")
