@@ -87,17 +87,20 @@ class ResultStore:
             raise ResultMissingError(f"table {name} is not part of the result under {self.root}") from exc
 
 
-def run_root(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the cluster's shared checkpoint folder.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that all machines of the cluster share for stored results.
 
-    The folder is taken from the session's ``spark.checkpoint.dir`` (or the
-    context's checkpoint directory); without one there is no shared place to
-    store results, and the call fails rather than falling back to a
-    machine-local folder.
+    It is ``spark.checkpoint.dir``, or the context's checkpoint directory, or,
+    when neither is set, the SQL warehouse, which a cluster shares as well.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise ResultMissingError(
-            "set spark.checkpoint.dir (a folder shared by the cluster) to store job results"
-        )
-    return f"{base.rstrip('/')}/phenospark/{job}/{uuid.uuid4().hex}"
+    base = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_runs"
+    )
+    return base.rstrip("/")
+
+
+def run_root(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the cluster's shared folder."""
+    return f"{shared_dir(spark)}/phenospark/{job}/{uuid.uuid4().hex}"
