@@ -93,16 +93,21 @@ def sketches(documents: DataFrame, words: int) -> DataFrame:
     return rows.mapInPandas(build, "doc_id long, row_key binary, n_shingles long, set_key binary, sketch array<long>")
 
 
-def full_sets(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """``id, shingles`` of the nodes (``id, row_key``), from the texts that stand for them."""
+def full_sets(documents: DataFrame, nodes: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``id, shingles`` of the nodes in ``ids``, from the texts that stand for them.
+
+    A text that is there twice gives equal rows.
+    """
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [s.view(np.int64) for s in _in_blocks(batch["text"], words)]
             yield pd.DataFrame({"id": batch["id"], "shingles": sets})
 
-    texts = documents.select(row_key().alias("row_key"), "text").join(nodes, "row_key").select("id", "text")
-    return texts.mapInPandas(build, "id long, shingles array<long>").dropDuplicates(["id"])
+    # Stored, so that the planner sees whether the keys are few enough to spare the texts a shuffle.
+    wanted = stored(nodes.join(ids, "id").select("id", F.col("first.row_key").alias("row_key")), "wanted-sets")
+    texts = documents.select(row_key().alias("row_key"), "text").join(wanted, "row_key").select("id", "text")
+    return stored(texts.mapInPandas(build, "id long, shingles array<long>"), "full-sets")
 
 
 def listed_values(nodes: DataFrame, percent: int) -> DataFrame:
@@ -161,6 +166,10 @@ def _attach(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
+def _members(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+
+
 def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs whose union sketch does not rule the threshold out."""
     both = _attach(pairs, nodes, "sketch")
@@ -189,13 +198,16 @@ def near_groups(documents: DataFrame, words: int = 5, percent: int = PERCENT) ->
     nodes = stored(nodes.withColumn("id", F.monotonically_increasing_id()), "distinct-sets")
 
     lists = stored(listed_values(nodes, percent), "inverted-lists")
-    near = lists.select("id").distinct().join(nodes, "id").select("id", F.col("first.row_key").alias("row_key"))
     pairs = stored(likely(leader_pairs(lists, percent), nodes), "leader-pairs")
-    sets = stored(full_sets(documents, near, words), "full-sets")
+    sets = full_sets(documents, nodes, _members(pairs), words)
     links = stored(linked(pairs, sets, percent), "leader-links")
-    strays = stray_pairs(lists, connected(links), percent).join(pairs, ["a", "b"], "left_anti")
+    components = connected(links)
+    strays = stray_pairs(lists, components, percent).join(pairs, ["a", "b"], "left_anti")
     strays = stored(likely(strays, nodes), "stray-pairs")
-    components = connected(links.union(linked(strays, sets, percent)))
+    if not strays.isEmpty():
+        more = _members(strays).join(sets, "id", "left_anti")
+        sets = sets.union(full_sets(documents, nodes, more, words))
+        components = connected(links.union(linked(strays, sets, percent)))
 
     grouped = nodes.join(components, "id", "left").select(
         "set_key", "first", F.coalesce("component", "id").alias("component")
