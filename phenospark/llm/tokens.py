@@ -16,7 +16,7 @@ PIECE = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+\Z")
 # White space that the pieces do not cut at; texts that hold it are encoded whole.
 OTHER_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
 # Words remembered at once, which bounds a worker's memory.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 # Id that ends each document.
 END_ID = 2
 
@@ -50,6 +50,19 @@ class WordEncoder:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.asarray(x.ids, "<u4").tobytes() for x in found]
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces, strung together where each starts with white space, as in a text."""
+        known = self.known
+        strung = [p for p in pieces if p[0] in " \t\n\r" and p[-1] not in " \t\n\r"]
+        alone = [p for p in pieces if p[0] not in " \t\n\r" or p[-1] in " \t\n\r"]
+        known.update(zip(alone, self._bytes(alone)))
+        if strung:
+            found = self.tokenizer.encode("".join(strung), add_special_tokens=False)
+            starts = np.array([a for a, _ in found.offsets], np.int64)
+            cuts = 4 * np.searchsorted(starts, np.cumsum([0, *map(len, strung)]))
+            data = np.asarray(found.ids, "<u4").tobytes()
+            known.update((p, data[a:b]) for p, a, b in zip(strung, cuts.tolist(), cuts[1:].tolist()))
+
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of the whole text; a NULL text has none."""
         if not text:
@@ -63,8 +76,7 @@ class WordEncoder:
         except KeyError:
             if len(known) > CACHED_WORDS:
                 known.clear()
-            new = [p for p in dict.fromkeys(pieces) if p not in known]
-            known.update(zip(new, self._bytes(new)))
+            self._learn([p for p in dict.fromkeys(pieces) if p not in known])
             ids = b"".join([known[p] for p in pieces])
         return np.frombuffer(ids, "<u4")
 
