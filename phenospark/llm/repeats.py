@@ -146,7 +146,7 @@ def _settle(rows: list[tuple[np.ndarray, ...]]) -> Iterator[pd.DataFrame]:
 
     ``rows`` are parts of the columns key, whole, doc, start, shape and maybe ``parts``.
     """
-    if not rows:
+    if not any(len(row[0]) for row in rows):
         return
     key, whole, doc, start, shape, *parts = (np.concatenate(c) for c in zip(*rows))
     order = np.lexsort((start, doc, whole, key))
