@@ -1,12 +1,12 @@
 """Storing job results so that a stopped job never leaves mixed or duplicated tables.
 
 A job writes all its tables under ``<root>/attempts/<attempt id>/`` and, only
-when every table is written, publishes the attempt by writing
-``<root>/published``.  Readers only see published attempts.  A job that stops
+when every table is written, publishes the attempt by a marker of its own
+under ``<root>/published``.  Readers only see published attempts.  A job that stops
 half-way leaves an unpublished attempt behind; rerunning it starts a fresh
-attempt, so no table ever mixes rows of two runs.  Publishing uses Spark's
-``errorifexists`` write, so a result is never overwritten, not even by two
-runs racing each other.
+attempt, so no table ever mixes rows of two runs.  A marker that a stopped job
+left half-written has no row and counts for nothing.  Where two runs race each
+other, the marker written first decides for all readers, and the other run is told so.
 
 Reading each stored table back for the next step also cuts the lineage of
 the plan: a lost executor costs recomputing one step, not the whole job.
@@ -15,6 +15,7 @@ the plan: a lost executor costs recomputing one step, not the whole job.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,16 +38,13 @@ class ResultStore:
         self._attempt: str | None = None
 
     # -- publishing -----------------------------------------------------------
-    @property
-    def _marker(self) -> str:
-        return f"{self.root}/published"
-
     def published_attempt(self) -> str | None:
         try:
-            rows = self.spark.read.parquet(self._marker).collect()
+            markers = self.spark.read.schema("attempt string, at timestamp").parquet(f"{self.root}/published/*")
+            first = markers.orderBy("at", "attempt").take(1)
         except AnalysisException:
             return None
-        return rows[0]["attempt"] if rows else None
+        return first[0]["attempt"] if first else None
 
     def begin(self) -> str:
         """Start a new attempt; refuse if a result is already published here."""
@@ -58,11 +56,10 @@ class ResultStore:
     def publish(self) -> None:
         if self._attempt is None:
             raise RuntimeError("no attempt in progress")
-        marker = self.spark.createDataFrame([(self._attempt,)], "attempt string")
-        try:
-            marker.coalesce(1).write.mode("errorifexists").parquet(self._marker)
-        except AnalysisException as exc:
-            raise ResultExistsError(f"another run published under {self.root} first") from exc
+        marker = self.spark.createDataFrame([(self._attempt, datetime.now(timezone.utc))], "attempt string, at timestamp")
+        marker.coalesce(1).write.parquet(f"{self.root}/published/{self._attempt}")
+        if self.published_attempt() != self._attempt:
+            raise ResultExistsError(f"another run published under {self.root} first")
 
     # -- tables -----------------------------------------------------------------
     def _path(self, attempt: str, name: str) -> str:

@@ -3,9 +3,10 @@
 Structured Streaming replays a micro-batch after a failure, so a sink must
 make each batch's writes idempotent.  ``BatchLog`` does it without ever
 deleting or overwriting files: every execution of a batch writes its tables
-under a fresh attempt id, then commits the batch by writing a marker with
-``errorifexists``.  Readers only see committed attempts, and a batch that is
-already committed is skipped when replayed.
+under a fresh attempt id, then commits the batch by a marker of its own.  A
+marker left half-written has no row and counts for nothing, so the replayed
+batch commits anew.  Readers see one committed attempt of each batch, and a
+batch that is already committed is skipped when replayed.
 
 State that must support removals (a patient leaving the case list) is kept as
 a change log: each batch appends, for every patient it touched, the patient's
@@ -41,9 +42,10 @@ class BatchLog:
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/_commits")
+            markers = self.spark.read.schema("batch_id long, attempt string").parquet(f"{self.root}/_commits/*")
         except AnalysisException:
             return None
+        return markers.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
 
     def committed(self, batch_id: int) -> bool:
         commits = self._commits()
@@ -60,8 +62,8 @@ class BatchLog:
         writer.parquet(path)
 
     def commit(self, batch_id: int, attempt: str) -> None:
-        marker = self.spark.createDataFrame([(attempt,)], "attempt string").coalesce(1)
-        marker.write.mode("errorifexists").parquet(f"{self.root}/_commits/batch_id={batch_id}")
+        marker = self.spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string").coalesce(1)
+        marker.write.parquet(f"{self.root}/_commits/{attempt}")
 
     def read(self, name: str, schema: str | None = None) -> DataFrame | None:
         """Rows of ``name`` from committed attempts only (``batch_id`` and ``attempt`` included)."""

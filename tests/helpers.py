@@ -3,25 +3,9 @@
 from __future__ import annotations
 
 import math
-import os
 
-import duckdb
 import pandas as pd
 
-TABLES = (
-    "person", "condition_occurrence", "visit_occurrence", "care_site", "provider",
-    "procedure_occurrence", "death", "condition_codeset", "chart_review",
-)
-
-
-def duck(data_dir: str, sql: str) -> pd.DataFrame:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
-
 
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
@@ -52,11 +36,3 @@ def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
 def spark_rows(sdf, columns=None) -> list[tuple]:
     columns = columns or sdf.columns
     return rows_of(sdf.toPandas(), columns)
-
-
-def assert_same_rows(sdf, expected: pd.DataFrame, columns=None):
-    columns = list(columns or sdf.columns)
-    got = spark_rows(sdf, columns)
-    want = rows_of(expected, columns)
-    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs reference {len(want)}"
-    assert got == want

@@ -9,7 +9,7 @@ from conftest import data_dir
 from phenospark.plans.jobs import build_case_cohort, build_near_cases
 from phenospark.sources.codelist import CodesetError, read_codeset_csv, validate_codeset
 from phenospark.sources.store import ResultExistsError, ResultMissingError, ResultStore
-from phenospark.sources.tables import InputSchemaError, load_inputs, validate_inputs
+from phenospark.sources.tables import InputSchemaError, load_inputs, read_table, validate_inputs
 
 
 def test_codeset_csv_round_trip(spark, scratch_dir):
@@ -64,3 +64,21 @@ def test_missing_specialty_fails_clearly(spark):
     tables = {"care_site": spark.createDataFrame([(1,)], "care_site_id bigint")}
     with pytest.raises(InputSchemaError, match="specialty_concept_id"):
         validate_inputs(tables, names=("care_site",))
+
+
+def test_job_completes_after_a_stop_while_publishing(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "stopped")
+    os.makedirs(os.path.join(root, "published", "left-over", "_temporary"))
+    store = ResultStore(spark, root)
+    store.begin()
+    store.save("t", spark.range(3))
+    store.publish()
+    assert store.load("t").count() == 3
+
+
+def test_changed_columns_are_seen_in_the_same_session(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "care_site.parquet")
+    spark.sql("select 1L care_site_id, 2L specialty_concept_id").write.parquet(path)
+    assert "specialty_concept_id" in read_table(spark, scratch_dir, "care_site").columns
+    spark.sql("select 1L care_site_id").write.mode("overwrite").parquet(path)
+    assert read_table(spark, scratch_dir, "care_site").columns == ["care_site_id"]

@@ -78,3 +78,14 @@ def test_nephrology_alerts_match_batch(spark, scratch_dir):
 
 def inputs_person(spark, d):
     return spark.read.parquet(os.path.join(d, "person.parquet"))
+
+
+def test_batch_commits_after_a_stop_while_committing(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "state")
+    os.makedirs(os.path.join(root, "_commits", "left-over", "_temporary"))
+    log = BatchLog(spark, root)
+    assert not log.committed(0)
+    attempt = log.begin()
+    log.write("t", 0, attempt, spark.range(2))
+    log.commit(0, attempt)
+    assert log.committed(0) and log.read("t").count() == 2
