@@ -28,7 +28,7 @@ from phenospark.llm.tables import read_table, stored
 # Vectors that the tree is fitted on; bounds the driver's work and the tree sent to tasks.
 SAMPLE = 20_000
 BRANCHES = 8
-LEAF_SAMPLE = 32
+LEAF_SAMPLE = 400
 RECALL = 0.98
 CALIBRATION_QUERIES = 400
 BLOCK = 2048
