@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 
@@ -50,18 +52,18 @@ class WordEncoder:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.asarray(x.ids, "<u4").tobytes() for x in found]
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces, strung together where each starts with white space, as in a text."""
-        known = self.known
-        strung = [p for p in pieces if p[0] in " \t\n\r" and p[-1] not in " \t\n\r"]
         alone = [p for p in pieces if p[0] not in " \t\n\r" or p[-1] in " \t\n\r"]
-        known.update(zip(alone, self._bytes(alone)))
+        if alone:
+            self.known.update(zip(alone, self._bytes(alone)))
+        strung = list(pieces.difference(alone))
         if strung:
             found = self.tokenizer.encode("".join(strung), add_special_tokens=False)
-            starts = np.array([a for a, _ in found.offsets], np.int64)
-            cuts = 4 * np.searchsorted(starts, np.cumsum([0, *map(len, strung)]))
-            data = np.asarray(found.ids, "<u4").tobytes()
-            known.update((p, data[a:b]) for p, a, b in zip(strung, cuts.tolist(), cuts[1:].tolist()))
+            starts = [a for a, _ in found.offsets]
+            cuts = [4 * bisect_left(starts, end) for end in accumulate(map(len, strung))]
+            data = np.array(found.ids, "<u4").tobytes()
+            self.known.update(zip(strung, map(data.__getitem__, map(slice, [0, *cuts], cuts))))
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of the whole text; a NULL text has none."""
@@ -70,16 +72,14 @@ class WordEncoder:
         if OTHER_SPACE.search(text):
             return np.frombuffer(self._bytes([text])[0], "<u4")
         pieces = PIECE.findall(text)
-        known = self.known
-        try:
-            ids = b"".join([known[p] for p in pieces])
-        except KeyError:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            self._learn([p for p in dict.fromkeys(pieces) if p not in known])
-            ids = b"".join([known[p] for p in pieces])
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        new = set(pieces).difference(self.known)
+        if new:
+            self._learn(new)
+        ids = b"".join(map(self.known.__getitem__, pieces))
         return np.frombuffer(ids, "<u4")
 
     def document(self, text: str | None) -> np.ndarray:
         """Ids of a document, with the end id."""
-        return np.append(self.encode(text), np.uint32(END_ID)).astype("<u4")
+        return np.append(self.encode(text), np.uint32(END_ID)).astype("<u4", copy=False)
