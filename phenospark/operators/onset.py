@@ -93,6 +93,8 @@ def item_changes(intervals: DataFrame, keys: Sequence[str] = PERSON) -> DataFram
         F.count(F.lit(1)).alias("n"),
         F.min("s").alias("s1"), F.min_by(e_open, F.col("s")).alias("e1"),
         F.max("s").alias("s2"), F.max_by(e_open, F.col("s")).alias("e2"),
+        # Of parts that start together, e1 and e2 may be the same one's end.
+        F.max(e_open).alias("last_end"),
     )
     change = "struct<change_date:date,delta:int>"
 
@@ -101,7 +103,7 @@ def item_changes(intervals: DataFrame, keys: Sequence[str] = PERSON) -> DataFram
 
     joined = (F.col("n") == 1) | (F.col("e1") >= F.col("s2"))
     changes = F.when(
-        joined, F.array(point("s1", 1), F.struct(F.greatest("e1", "e2").alias("change_date"), F.lit(-1).alias("delta")))
+        joined, F.array(point("s1", 1), point("last_end", -1))
     ).otherwise(F.array(point("s1", 1), point("e1", -1), point("s2", 1), point("e2", -1))).cast(f"array<{change}>")
     return (
         merged.select(*keys, "tier", F.inline(changes))

@@ -203,13 +203,16 @@ class CasePlan:
 
     @cached_property
     def first_procedures(self) -> DataFrame:
-        return self.summary.select(*self.keys, "biopsy_date", "transplant_date")
+        """First biopsy and transplant per patient, read from the procedures alone."""
+        return procedures.first_procedures(self.procedure_rows, self.keys)
 
     @cached_property
     def biopsy_timeline(self) -> DataFrame:
-        return self.summary.where(F.col("biopsy_date").isNotNull()).select(
-            *self.keys, "biopsy_date", "transplant_date"
-        )
+        listed = evidence.kidney_diagnoses(self.inputs.condition_occurrence, self.definition)
+        if self.scenarios is not None:
+            listed = self.scenarios.expand(listed, "condition_start_date")
+        diagnosed = procedures.diagnosed_patients(listed, self.keys)
+        return procedures.biopsy_timeline_from(self.first_procedures, diagnosed, self.keys)
 
     @cached_property
     def first_biopsy(self) -> DataFrame:
@@ -217,7 +220,7 @@ class CasePlan:
 
     @cached_property
     def first_transplant(self) -> DataFrame:
-        return self.summary.where(F.col("transplant_date").isNotNull()).select(*self.keys, "transplant_date")
+        return self.first_procedures.where(F.col("transplant_date").isNotNull()).select(*self.keys, "transplant_date")
 
     @cached_property
     def qualified(self) -> DataFrame:

@@ -7,9 +7,8 @@ tables (one ``<table>.parquet`` per table) and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from phenospark.operators import encounters
+from phenospark.operators import encounters, evidence
 from phenospark.phenotypes.glomerular import GLOMERULAR
 from phenospark.plans.case_plan import CasePlan
 from phenospark.sources.tables import load_inputs
@@ -21,22 +20,27 @@ def plan(spark: SparkSession, data_dir: str, definition=GLOMERULAR, scenarios=No
 
 def broad_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broad-code diagnosis evidence under the age limit, tagged by problem-list flag."""
-    return plan(spark, data_dir).tier_evidence("broad")
+    i = load_inputs(spark, data_dir)
+    return evidence.broad_evidence(i.condition_occurrence, i.person)
 
 
 def specialist_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acute-nephritis evidence under the age limit seen by a nephrology clinic or clinician."""
-    return plan(spark, data_dir).tier_evidence("acute")
+    i = load_inputs(spark, data_dir)
+    return evidence.specialist_evidence(
+        i.condition_occurrence, i.visit_occurrence, i.care_site, i.provider, i.person
+    )
 
 
 def single_date_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients whose broad-code diagnoses all fall on one date (the glomerulosclerosis gate)."""
-    return plan(spark, data_dir).single_date_gate.select("person_id", F.col("cnt").cast("bigint").alias("cnt"))
+    return evidence.single_date_patients(load_inputs(spark, data_dir).condition_occurrence)
 
 
 def comorbid_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Glomerulosclerosis evidence under the age limit for patients passing the gate."""
-    return plan(spark, data_dir).tier_evidence("gs")
+    i = load_inputs(spark, data_dir)
+    return evidence.comorbid_evidence(i.condition_occurrence, i.person)
 
 
 def broad_counts(spark: SparkSession, data_dir: str) -> DataFrame:

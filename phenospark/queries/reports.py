@@ -141,10 +141,10 @@ def biopsy_transplant_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transplant_without_biopsy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transplanted patients with a kidney diagnosis but no qualifying biopsy."""
-    summary = _plan(spark, data_dir).summary
-    return summary.where(
-        F.col("transplant_date").isNotNull() & F.col("biopsy_date").isNull() & F.col("has_dx")
-    ).select("person_id", "transplant_date")
+    plan = _plan(spark, data_dir)
+    transplanted = plan.first_procedures.where(F.col("transplant_date").isNotNull() & F.col("biopsy_date").isNull())
+    diagnosed = evidence.kidney_diagnoses(plan.inputs.condition_occurrence, plan.definition)
+    return transplanted.join(diagnosed, "person_id", "left_semi").select("person_id", "transplant_date")
 
 
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
