@@ -14,7 +14,7 @@ node.  Of each set the ``SKETCH`` smallest hash values are retained.
 4. Exact Jaccard on the full sets of shingles decides.
 
 Links are the edges of the groups; of each group the smallest ``doc_id`` stays.
-With ``SKETCH`` = 32 a pair right at 0.8 fails to share a listed value with a
+With ``SKETCH`` = 64 a pair right at 0.8 fails to share a listed value with a
 chance of about one in five million; more similar pairs far less often.
 
 Defined results: texts without words have an empty set and no group; a text
@@ -34,9 +34,9 @@ from phenospark.llm.components import connected
 from phenospark.llm.hashing import SpanHashes, mixed
 from phenospark.llm.tables import join_decisions, read_table, row_key, stored
 
-SKETCH = 32
+SKETCH = 64
 # Retained values that two sets at the threshold share, but for a chance of about 2e-7.
-SHARED = 13
+SHARED = 33
 PERCENT = 80
 LEADERS = 3
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -133,11 +133,15 @@ def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _leader_order(turn: int) -> Column:
+    return F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id")
+
+
 def leader_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """Every listed set with the leaders of its list."""
     leaders = lists.groupBy("value").agg(
         F.array(*[
-            F.min_by(F.struct("id", "n"), F.struct(F.xxhash64("id", F.lit(i)), "id")) for i in range(LEADERS)
+            F.min_by(F.struct("id", "n"), _leader_order(i)) for i in range(LEADERS)
         ]).alias("leaders"),
         F.count(F.lit(1)).alias("sets"),
     )
@@ -146,18 +150,90 @@ def leader_pairs(lists: DataFrame, percent: int) -> DataFrame:
     return _distinct_pairs(pairs.where(_close_in_size("n", "m", percent)))
 
 
-def stray_pairs(lists: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Sets outside the main component of their list, with all of the list that they aren't connected to."""
+def _within_reach(distance: Column, n: Column, m: Column, percent: int) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles that differ in ``distance`` of them reach the threshold."""
+    return distance * (100 + percent) <= (n + m) * (100 - percent)
+
+
+def departures(compared: DataFrame, leads: DataFrame) -> DataFrame:
+    """``id, lead, n, gone, added``: where sets depart from what most sets compared with the same leader hold.
+
+    ``gone`` counts the usual shingles that a set lacks, ``added`` holds its unusual ones.
+    """
+    sides = [
+        compared.select(
+            F.col(own).alias("id"), F.col(other).alias("lead"), F.col(f"n_{own}").alias("n"),
+            F.col(f"only_{other}").alias("lost"), F.col(f"only_{own}").alias("new"),
+        )
+        for own, other in ("ab", "ba")
+    ]
+    apart = stored(sides[0].union(sides[1]).join(leads, "lead", "left_semi"), "leader-changes")
+    members = apart.groupBy("lead").agg(F.count(F.lit(1)).alias("members"))
+    changes = [apart.select("lead", F.explode(c).alias("shingle"), F.lit(c).alias("change")) for c in ("lost", "new")]
+    usual = changes[0].union(changes[1]).groupBy("lead", "change", "shingle").agg(F.count(F.lit(1)).alias("sets"))
+    usual = usual.join(members, "lead").where("2 * sets > members + 1").groupBy("lead").agg(*[
+        F.collect_list(F.when(F.col("change") == c, F.col("shingle"))).alias(f"usually_{c}") for c in ("lost", "new")
+    ])
+    none = F.array().cast("array<long>")
+    lost, new = (F.coalesce(f"usually_{c}", none) for c in ("lost", "new"))
+    return stored(
+        apart.join(usual, "lead", "left").select(
+            "id",
+            "lead",
+            "n",
+            (F.size(F.array_except("lost", lost)) + F.size(F.array_except(new, "new"))).alias("gone"),
+            F.concat(F.array_except("new", new), F.array_except(lost, "lost")).alias("added"),
+        ),
+        "departures",
+    )
+
+
+def stray_pairs(lists: DataFrame, components: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """Sets outside the main component of their list, with those of the list that they may still be linked to.
+
+    Sets compared with the list's leader are known by their departures from
+    what is usual there.  Two of them differ in all their departures but those that
+    they share.  Where lacking the same shingles can't bring them together,
+    they must add the same unusual ones, and such pairs are found by these.
+    """
     known = lists.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     known = stored(known, "listed-components")
-    groups = known.groupBy("value", "component").agg(F.count(F.lit(1)).alias("sets"))
+    groups = known.groupBy("value", "component").agg(F.count(F.lit(1)).alias("sets"), F.min(_leader_order(0)).alias("first"))
     main = groups.groupBy("value").agg(
-        F.max_by("component", F.struct("sets", "component")).alias("main"), F.count(F.lit(1)).alias("groups")
+        F.max_by("component", F.struct("sets", "component")).alias("main"),
+        F.count(F.lit(1)).alias("groups"),
+        F.min("first").getField("id").alias("lead"),
+    )
+    main = stored(main.where("groups > 1"), "open-values")
+    apart = departures(compared, main.select("lead").distinct())
+    # All sets of a list have been compared with its leader.
+    open_lists = known.join(main, "value").where("id <> lead").join(
+        apart.select("id", "lead", F.lit(True).alias("compared")), ["id", "lead"], "left"
     )
-    open_lists = known.join(main.where("groups > 1"), "value")
-    strays = open_lists.where("component <> main").select("value", F.col("id").alias("a"), F.col("n").alias("m"), F.col("component").alias("own"))
-    pairs = strays.join(open_lists, "value").where(F.col("own") != F.col("component"))
-    return _distinct_pairs(pairs.where(_close_in_size("n", "m", percent)).select("a", F.col("id").alias("b")))
+    open_lists = stored(open_lists.fillna(False, "compared"), "open-lists")
+    strays = open_lists.where("component <> main")
+
+    candidates = (F.col("a.component") != F.col("b.component")) & _close_in_size("a.n", "b.n", percent)
+    a, b = strays.alias("a"), open_lists.alias("b")
+    unknown = ~(F.col("a.compared") & F.col("b.compared"))
+    in_lists = a.join(b, (F.col("a.value") == F.col("b.value")) & candidates & unknown)
+
+    astray = stored(strays.where("compared").select("id", "lead").distinct(), "strays")
+    around = apart.join(astray.select("lead").distinct(), "lead", "left_semi").join(components, "id", "left")
+    around = around.withColumns({"more": F.size("added"), "component": F.coalesce("component", "id")})
+    a, b = around.join(astray, ["id", "lead"], "left_semi").alias("a"), around.alias("b")
+    distance = F.col("a.gone") + F.col("a.more") + F.col("b.gone") + F.col("b.more") - 2 * F.least("a.gone", "b.gone")
+    possible = _within_reach(distance, F.col("a.n"), F.col("b.n"), percent)
+    lacking = a.join(b, (F.col("a.lead") == F.col("b.lead")) & candidates & possible)
+
+    a, b = (side.select(f"{name}.*", F.explode("added").alias("shingle")).drop("added").alias(name) for side, name in ((a, "a"), (b, "b")))
+    same = (F.col("a.lead") == F.col("b.lead")) & (F.col("a.shingle") == F.col("b.shingle"))
+    adding = a.join(b, same & candidates & ~possible).groupBy("a.lead", F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(
+        F.first(distance).alias("distance"), F.first("a.n").alias("n"), F.first("b.n").alias("m"), F.count(F.lit(1)).alias("both")
+    )
+    adding = adding.where(_within_reach(F.col("distance") - 2 * F.col("both"), F.col("n"), F.col("m"), percent))
+    ids = [F.col("a.id").alias("a"), F.col("b.id").alias("b")]
+    return _distinct_pairs(in_lists.select(*ids).union(lacking.select(*ids)).union(adding.select("a", "b")))
 
 
 def _attach(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -178,11 +254,23 @@ def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return both.where(shared * SKETCH >= SHARED * F.size(union)).select("a", "b")
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sizes of both full sets of each pair, and the shingles that only one of them has."""
+    both = _attach(pairs, sets, "shingles")
+    return both.select(
+        "a",
+        "b",
+        F.size("shingles_a").alias("n_a"),
+        F.size("shingles_b").alias("n_b"),
+        F.array_except("shingles_a", "shingles_b").alias("only_a"),
+        F.array_except("shingles_b", "shingles_a").alias("only_b"),
+    )
+
+
+def linked(compared: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full sets reach the threshold."""
-    both = _attach(pairs, sets, "shingles").withColumn("shared", F.size(F.array_intersect("shingles_a", "shingles_b")))
-    union = F.size("shingles_a") + F.size("shingles_b") - F.col("shared")
-    return both.where(F.col("shared") * 100 >= union * percent).select("a", "b")
+    distance = F.size("only_a") + F.size("only_b")
+    return compared.where(_within_reach(distance, F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
 
 def near_groups(documents: DataFrame, words: int = 5, percent: int = PERCENT) -> DataFrame:
@@ -200,14 +288,15 @@ def near_groups(documents: DataFrame, words: int = 5, percent: int = PERCENT) ->
     lists = stored(listed_values(nodes, percent), "inverted-lists")
     pairs = stored(likely(leader_pairs(lists, percent), nodes), "leader-pairs")
     sets = full_sets(documents, nodes, _members(pairs), words)
-    links = stored(linked(pairs, sets, percent), "leader-links")
+    compared = stored(compare(pairs, sets), "leader-differences")
+    links = linked(compared, percent)
     components = connected(links)
-    strays = stray_pairs(lists, components, percent).join(pairs, ["a", "b"], "left_anti")
+    strays = stray_pairs(lists, components, compared, percent).join(pairs, ["a", "b"], "left_anti")
     strays = stored(likely(strays, nodes), "stray-pairs")
     if not strays.isEmpty():
         more = _members(strays).join(sets, "id", "left_anti")
         sets = sets.union(full_sets(documents, nodes, more, words))
-        components = connected(links.union(linked(strays, sets, percent)))
+        components = connected(links.union(linked(compare(strays, sets), percent)))
 
     grouped = nodes.join(components, "id", "left").select(
         "set_key", "first", F.coalesce("component", "id").alias("component")
