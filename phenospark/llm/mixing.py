@@ -70,11 +70,8 @@ def block_quotas(shards: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
     return ranked.groupBy("source_no", "shard").agg((F.first("sure") + won).alias("blocks"))
 
 
-def mix(documents: DataFrame, seed: int = SEED) -> DataFrame:
-    """How many words the mix takes of every document.
-
-    Returns ``doc_id, size, source_size, target, taken, row_key``.
-    """
+def _in_shards(documents: DataFrame, seed: int, block_words: int) -> tuple[DataFrame, DataFrame]:
+    """The documents with their shards, and for each shard with words its size and its quota of ``words``."""
     spark = documents.sparkSession
     sizes = stored(
         documents.select(
@@ -96,10 +93,9 @@ def mix(documents: DataFrame, seed: int = SEED) -> DataFrame:
         ],
         "source_no long, source string, source_size long, target double, shards long",
     )
-    order = F.xxhash64("row_key", F.lit(seed))
     placed = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).select(
         "doc_id", "size", "source_no", "source_size", "target", "row_key",
-        order.alias("order"),
+        F.xxhash64("row_key", F.lit(seed)).alias("order"),
         F.pmod(F.xxhash64("row_key", F.lit(seed + 1)), F.col("shards")).alias("shard"),
     )
     shards = placed.groupBy("source_no", "shard").agg(
@@ -111,10 +107,19 @@ def mix(documents: DataFrame, seed: int = SEED) -> DataFrame:
         shards.where("shard_size > 0").withColumn("votes", F.col("target") * F.col("shard_size") / F.col("source_size")),
         "mix-shards",
     )
-    quotas = shards.join(block_quotas(shards), ["source_no", "shard"]).select(
+    quotas = shards.join(block_quotas(shards, block_words), ["source_no", "shard"]).select(
         "source_no", "shard", "shard_size",
-        F.least(F.col("blocks") * BLOCK_WORDS, F.col("shard_size") * MAX_REPEATS).alias("words"),
+        F.least(F.col("blocks") * block_words, F.col("shard_size") * MAX_REPEATS).alias("words"),
     )
+    return placed, quotas
+
+
+def mix(documents: DataFrame, seed: int = SEED) -> DataFrame:
+    """How many words the mix takes of every document.
+
+    Returns ``doc_id, size, source_size, target, taken, row_key``.
+    """
+    placed, quotas = _in_shards(documents, seed, BLOCK_WORDS)
     line = Window.partitionBy("source_no", "shard").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     laid = placed.withColumn("end", F.sum("size").over(line)).join(quotas, ["source_no", "shard"], "left")
     return laid.select("doc_id", "size", "source_size", "target", _taken().alias("taken"), "row_key")
@@ -128,13 +133,18 @@ def _taken() -> Column:
     return F.coalesce(laps * F.col("size") + covered, F.lit(0)).cast("long")
 
 
-def apply_mix(documents: DataFrame) -> DataFrame:
+def apply_mix(documents: DataFrame, seed: int = SEED) -> DataFrame:
     """The documents as the mix takes them, all columns kept.
 
-    A document comes as often as its taken words fill it, to the nearest whole copy.
+    Documents come whole, each as often as its shard's quota goes into the shard's words.  A seeded
+    draw for each document rounds this up or down, so that long ones have the same chance as
+    short ones and the words expected of a source are its target.
     """
-    copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    taken = mix(documents).where("taken > 0").groupBy("row_key").agg(F.max(copies).alias("_times"))
+    # Shards are apportioned by single words: a block would be more than some small shards are to give.
+    placed, quotas = _in_shards(documents, seed, block_words=1)
+    draw = F.pmod(F.xxhash64("row_key", F.lit(seed + 2)), F.lit(1 << 32)) / F.lit(float(1 << 32))
+    copies = F.floor(F.col("words") / F.col("shard_size") + draw).cast("int")
+    taken = placed.where("size > 0").join(quotas, ["source_no", "shard"]).groupBy("row_key").agg(F.max(copies).alias("_times"))
     chosen = join_decisions(documents, taken.where("_times > 0"), ["_times"])
     return chosen.withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).drop("_times")
 

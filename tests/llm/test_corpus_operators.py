@@ -80,6 +80,25 @@ def test_mix_meets_targets_and_reruns_agree(documents):
         assert abs(sum(words) - target) <= mixing.BLOCK_WORDS
 
 
+def test_mix_draws_long_documents_of_a_source_cut_to_a_small_share(spark):
+    # Source 0 holds a third of all words in long documents and is to give a thirteenth of them.
+    long = spark.range(120).select("id", F.lit("00").alias("source"), F.lit(20_000).alias("words"))
+    others = spark.range(1000, 1000 + 19 * 126).select("id", F.format_string("%02d", F.col("id") % 19 + 1), F.lit(2_000))
+    texts = long.union(others).select(F.col("id").alias("doc_id"), "source", F.expr("repeat('w ', words)").alias("text"))
+    targets = {r["source_size"]: r["target"] for r in mixing.mix(texts).select("source_size", "target").distinct().collect()}
+    drawn = [
+        {r["doc_id"] for r in mixing.apply_mix(texts, seed).where("source = '00'").select("doc_id").collect()}
+        for seed in range(0, 40, 10)
+    ]
+    assert len(set.union(*drawn)) > max(map(len, drawn))
+    assert sum(map(len, drawn)) / len(drawn) * 20_000 == pytest.approx(targets[2_400_000], rel=0.3)
+
+
+def test_mix_draws_from_sources_smaller_than_a_block(spark):
+    texts = spark.createDataFrame([(1, "a", "w " * 5000), (2, "b", "one two")], "doc_id long, source string, text string")
+    assert mixing.apply_mix(texts).where("source = 'b'").count() == mixing.MAX_REPEATS
+
+
 def _near_components(words):
     sets = {}
     for i, t in TEXTS.items():
