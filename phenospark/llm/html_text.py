@@ -5,7 +5,7 @@ very many pages sends one row a task; these are aligned in two steps, first in
 parts of the tasks.  The slots found to hold articles then go to the pages.
 
 Defined results: a NULL page is empty; a page without an article has an empty
-text; pages without a usable url form a host of their own; repeated pages count once each.
+text; pages without a usable url form a host of their own; pages of a host with equal texts count as one.
 """
 
 from __future__ import annotations
@@ -32,31 +32,29 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
     """``host, slots``: for each host the paths and ranks of its article slots, as JSON."""
 
     def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: dict[str, tuple[Part, int]] = {}
+        found: dict[str, Part] = {}
         for batch in batches:
             for host, page in zip(batch["host"], batch["html"]):
                 one = expression(page or "")
-                known, n = found.get(host, (one, 0))
-                found[host] = (align(known, one) if n else one, n + 1)
-        rows = [(h, json.dumps(w.to_list()), n) for h, (w, n) in found.items()]
-        yield pd.DataFrame(rows, columns=["host", "wrapper", "pages"])
+                found[host] = align(found[host], one) if host in found else one
+        rows = [(h, json.dumps(w.to_list())) for h, w in found.items()]
+        yield pd.DataFrame(rows, columns=["host", "wrapper"])
 
-    def merge(rows: pd.DataFrame) -> tuple[Part, int]:
+    def merge(rows: pd.DataFrame) -> Part:
         wrapper = None
         for text in sorted(rows["wrapper"]):
             one = Part.from_list(json.loads(text))
             wrapper = one if wrapper is None else align(wrapper, one)
-        return wrapper, int(rows["pages"].sum())
+        return wrapper
 
     def in_parts(rows: pd.DataFrame) -> pd.DataFrame:
-        wrapper, pages = merge(rows)
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [json.dumps(wrapper.to_list())], "pages": [pages]})
+        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [json.dumps(merge(rows).to_list())]})
 
     def finish(rows: pd.DataFrame) -> pd.DataFrame:
-        slots = article_slots(*merge(rows))
+        slots = article_slots(merge(rows))
         return pd.DataFrame({"host": [rows["host"].iloc[0]], "slots": [json.dumps(slots, sort_keys=True)]})
 
-    columns = "host string, wrapper string, pages long"
+    columns = "host string, wrapper string"
     wrappers = pages.select(_host().alias("host"), "html").mapInPandas(per_task, columns)
     wrappers = wrappers.withColumn("part", F.spark_partition_id() % HOST_PARTS)
     return wrappers.groupBy("host", "part").applyInPandas(in_parts, columns).groupBy("host").applyInPandas(finish, "host string, slots string")

@@ -9,6 +9,7 @@ every text of every page that it was made from.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -86,16 +87,21 @@ def read_page(page: str) -> Iterator[tuple[str, tuple[str, ...], str]]:
 
 @dataclass
 class Part:
-    """One part of an expression; ``text`` is a slot's only text so far, or None once texts differ."""
+    """One part of an expression.
+
+    ``text`` is the digest of a slot's only text so far and ``page`` that of the only page it was seen on,
+    or None once there are several.
+    """
 
     label: str
     parts: list[Part] = field(default_factory=list)
     optional: bool = False
     repeated: bool = False
     text: str | None = ""
+    page: str | None = ""
 
     def to_list(self) -> list:
-        return [self.label, [p.to_list() for p in self.parts], self.optional, self.repeated, self.text]
+        return [self.label, [p.to_list() for p in self.parts], self.optional, self.repeated, self.text, self.page]
 
     @classmethod
     def from_list(cls, x: list) -> Part:
@@ -105,7 +111,8 @@ class Part:
 def align(a: Part, b: Part) -> Part:
     """One expression for both, which have the same label."""
     text = a.text if a.text == b.text else None
-    return Part(a.label, align_series(a.parts, b.parts), a.optional or b.optional, a.repeated or b.repeated, text)
+    page = a.page if a.page == b.page else None
+    return Part(a.label, align_series(a.parts, b.parts), a.optional or b.optional, a.repeated or b.repeated, text, page)
 
 
 def align_series(a: list[Part], b: list[Part]) -> list[Part]:
@@ -123,10 +130,10 @@ def align_series(a: list[Part], b: list[Part]) -> list[Part]:
             out.append(align(a[i], b[j]))
             i, j = i + 1, j + 1
         elif j == len(b) or i < len(a) and best[i + 1][j] >= best[i][j + 1]:
-            out.append(Part(a[i].label, a[i].parts, True, a[i].repeated, a[i].text))
+            out.append(Part(a[i].label, a[i].parts, True, a[i].repeated, a[i].text, a[i].page))
             i += 1
         else:
-            out.append(Part(b[j].label, b[j].parts, True, b[j].repeated, b[j].text))
+            out.append(Part(b[j].label, b[j].parts, True, b[j].repeated, b[j].text, b[j].page))
             j += 1
     return fold(out)
 
@@ -146,13 +153,17 @@ def fold(parts: list[Part], longest: int = 3) -> list[Part]:
     return out
 
 
+def digest(text: str) -> str:
+    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
 def expression(page: str) -> Part:
-    """The expression of one page."""
+    """The expression of one page; pages with equal texts count as one page."""
     root = Part("")
     open_parts = [root]
-    for kind, path, text in read_page(page):
-        if kind != "text" or not text.strip():
-            continue
+    texts = [(path, " ".join(text.split())) for kind, path, text in read_page(page) if kind == "text" and text.strip()]
+    name = digest("\n".join(text for _, text in texts))
+    for path, text in texts:
         same = 0
         while same < len(path) and same + 1 < len(open_parts) and open_parts[same + 1].label == path[same]:
             same += 1
@@ -162,7 +173,7 @@ def expression(page: str) -> Part:
         for label in path[same:]:
             open_parts[-1].parts.append(Part(label))
             open_parts.append(open_parts[-1].parts[-1])
-        open_parts[-1].parts.append(Part(TEXT, text=" ".join(text.split())[:80]))
+        open_parts[-1].parts.append(Part(TEXT, text=digest(text), page=name))
     for part in open_parts:
         part.parts = fold(part.parts)
     return root
@@ -172,18 +183,18 @@ def _words(label: str) -> set[str]:
     return set(label.split(".")[1:])
 
 
-def article_slots(wrapper: Part, pages: int) -> dict[str, int]:
+def article_slots(wrapper: Part) -> dict[str, int]:
     """Paths of the slots that can hold an article, with their rank.
 
     Best are those in an article element, then in a main one, then in one named
-    as content, then any whose texts differ from page to page.
+    as content, then any but those with one text that recurs on different pages.
     """
     slots: list[tuple[str, int, bool]] = []
 
     def walk(part: Part, path: str, rank: int) -> None:
         for p in part.parts:
             if p.label == TEXT:
-                slots.append((path, rank, p.text is None or pages == 1))
+                slots.append((path, rank, p.text is None or p.page is not None))
                 continue
             tag, words = p.label.split(".")[0], _words(p.label)
             if tag in NOISE_TAGS or words & NOISE_WORDS or tag == "header" and rank == 0:

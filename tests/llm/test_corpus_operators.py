@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from phenospark.llm import chat, exact_dedup, html_text, mixing, near_dedup, neighbours, packing, quality, repeats, token_files
+from phenospark.llm import chat, exact_dedup, html_text, mixing, near_dedup, neighbours, packing, quality, repeats, token_files, wrappers
 from phenospark.llm.boosting import fit
 from phenospark.llm.tokens import WordEncoder, tokenizer_path
 
@@ -197,6 +197,22 @@ def test_main_text_of_pages(spark):
     assert found[6].startswith("T&6\n\na 6 b") and "no" not in found[6]
 
 
+def _texts_of_host(*pages):
+    wrapper = wrappers.expression(pages[0])
+    for page in pages[1:]:
+        wrapper = wrappers.align(wrapper, wrappers.expression(page))
+    return [wrappers.extract(page, wrappers.article_slots(wrapper)) for page in pages]
+
+
+def test_plain_pages_lose_only_texts_that_recur_on_different_pages():
+    same = "long opening " * 10
+    first = f"<div><p>{same}one<p>a <em>rare</em> word</div><blockquote>said once</blockquote><h6>Imprint</h6>"
+    second = f"<div><p>{same}two</div><h6>Imprint</h6>"
+    assert _texts_of_host(first, second) == [f"{same}one\n\na rare word\n\nsaid once", f"{same}two"]
+    assert _texts_of_host(f"<h1>{same}one</h1>", f"<h1>{same}two</h1>") == [f"{same}one", f"{same}two"]
+    assert _texts_of_host("<p>only</p>", "<p >only</p>") == ["only", "only"]
+
+
 def test_nearest_vectors(spark):
     points = np.random.default_rng(1).normal(size=(300, 8)).astype(np.float32).astype(float)
     points[20:40] = points[20]
