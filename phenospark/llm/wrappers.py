@@ -42,6 +42,9 @@ NOISE_WORDS = set(
 )
 ARTICLE_WORDS = set("article content entry main post story".split())
 
+# Ranks of slots.  Articles and main elements inside marks of noise rank below REST, the lower the more marks.
+ARTICLE, MARKED_ARTICLE, MAIN, NAMED, REST = 4, 3, 2, 1, 0
+
 
 def label_of(tag: str, attributes: str) -> str:
     """The tag with the words of its class, id and role, which name its part of the page."""
@@ -183,37 +186,81 @@ def _words(label: str) -> set[str]:
     return set(label.split(".")[1:])
 
 
+def _holds(part: Part, tags: set[str], words: set[str] = frozenset()) -> bool:
+    """Whether an element in the part has one of the tags or words."""
+    return any(p.label.split(".")[0] in tags or _words(p.label) & words or _holds(p, tags, words) for p in part.parts)
+
+
+def _article_rank(words: set[str], marks: int) -> int:
+    """Articles with a noise word may be comments or teasers, so others go before them."""
+    marked, named = words & NOISE_WORDS, words & ARTICLE_WORDS
+    marks += bool(marked and not named)
+    return 1 - 2 * marks if marks else MARKED_ARTICLE if marked else ARTICLE
+
+
 def article_slots(wrapper: Part) -> dict[str, int]:
     """Paths of the slots that can hold an article, with their rank.
 
     Best are those in an article element, then in a main one, then in one named
     as content, then any but those with one text that recurs on different pages.
+    Parts marked as noise are left out, but for the article or main element that they may wrap.
     """
-    slots: list[tuple[str, int, bool]] = []
+    slots: dict[str, int] = {}
 
-    def walk(part: Part, path: str, rank: int) -> None:
+    def walk(part: Part, path: str, rank: int | None, in_article: bool, marks: int) -> None:
+        """``rank`` is None where texts are noise; ``marks`` counts the parts marked as noise around."""
         for p in part.parts:
             if p.label == TEXT:
-                slots.append((path, rank, p.text is None or p.page is not None))
-                continue
-            tag, words = p.label.split(".")[0], _words(p.label)
-            if tag in NOISE_TAGS or words & NOISE_WORDS or tag == "header" and rank == 0:
+                if rank is not None and (rank != REST or p.text is None or p.page is not None):
+                    slots[path] = rank
                 continue
-            own = 3 if tag == "article" else 2 if tag == "main" or "main" in words else 1 if words & ARTICLE_WORDS else 0
-            walk(p, f"{path}/{p.label}", max(rank, own))
-
-    walk(wrapper, "", 0)
-    return {path: rank for path, rank, varies in slots if rank or varies}
+            tag, words, below = p.label.split(".")[0], _words(p.label), f"{path}/{p.label}"
+            marked = tag in NOISE_TAGS or words & NOISE_WORDS or tag == "header" and rank == REST
+            if tag == "form" and not words & NOISE_WORDS:
+                # Some sites put the whole page in a form.
+                marked = in_article or not _holds(p, {"article", "main", "h1"}, ARTICLE_WORDS)
+            if in_article:
+                if not marked:
+                    walk(p, below, rank, True, marks)
+            elif tag == "article":
+                walk(p, below, _article_rank(words, marks), True, marks)
+            elif tag == "main":
+                walk(p, below, -2 * marks if marks else MAIN, False, marks)
+            elif marked and tag not in ("html", "body"):
+                if _holds(p, {"article", "main"}):
+                    walk(p, below, None, False, marks + 1)
+            elif rank is None or rank < REST:
+                walk(p, below, rank, False, marks)
+            else:
+                own = MAIN if "main" in words else NAMED if words & ARTICLE_WORDS else REST
+                walk(p, below, max(rank, own), False, marks)
+
+    walk(wrapper, "", REST, False, 0)
+    return slots
+
+
+def _best_rank(sizes: dict[int, int]) -> int:
+    """The rank to take of a page with so many characters at each rank.
+
+    An article in a part marked as noise may be the page's own or a teaser or comment beside it: the longer text tells.
+    """
+    plain = max((r for r in sizes if r >= REST), default=None)
+    apart = max((r for r in sizes if r < REST), default=None)
+    if plain is None or apart is None:
+        return REST if plain is apart else apart if plain is None else plain
+    return apart if plain < MARKED_ARTICLE and sizes[apart] > sizes[plain] else plain
 
 
 def extract(page: str, slots: dict[str, int]) -> str:
     """The text in the best of the slots that the page fills: white space made single, blocks joined by an empty line."""
-    found = []
+    found, sizes = [], {}
     for kind, path, text in read_page(page):
-        rank = slots.get("".join(f"/{p}" for p in path), -1) if kind == "text" else -1
-        if kind != "text" or rank >= 0:
+        rank = slots.get("".join(f"/{p}" for p in path)) if kind == "text" else None
+        if kind != "text" or rank is not None:
             found.append((kind, rank, text))
-    best = max((rank for kind, rank, text in found if rank >= 0 and text.strip()), default=0)
+        if rank is not None and (size := len(text.strip())):
+            sizes[rank] = sizes.get(rank, 0) + size
+    best = _best_rank(sizes)
     blocks, current = [], []
     for kind, rank, text in found:
         if kind == "block":

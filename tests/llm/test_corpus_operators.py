@@ -213,6 +213,27 @@ def test_plain_pages_lose_only_texts_that_recur_on_different_pages():
     assert _texts_of_host("<p>only</p>", "<p >only</p>") == ["only", "only"]
 
 
+@pytest.mark.parametrize("around", [
+    "<html class='no-ads'><body class='has-sidebar'>{}</body></html>", "<form action='/'>{}</form>", "<div class='with-sidebar'>{}</div>",
+    "<main><h1>T</h1><div class='sidebar-right'>{}</div></main>", "<body><p>Top</p><form id='search'>{}</form>",
+])
+@pytest.mark.parametrize("article", ["<article class='post comments-open'>", "<article class='comments-open'>", "<main class='has-sidebar'>", "<article>"])
+def test_noise_marks_around_an_article_leave_its_text(around, article):
+    end = article[:5].replace("<", "</").rstrip() if article[1] == "m" else "</article"
+    page = f"{article}<p>The whole text {{}}<div class='comments'><article>no</article></div>{end}>"
+    assert _texts_of_host(*(around.format(page.format(i)) for i in "ab")) == ["The whole text a", "The whole text b"]
+
+
+def test_articles_in_noise_do_not_replace_the_text():
+    beside = "<section class='comments'><article class='comment'>So many words of a comment {0}</article></section><aside><article>More {0}</article></aside>"
+    for page in ("<article>Text {0}</article>", "<main>The text {0}</main>", "<div class='post'>The text {0}</div>", "<div>The text {0}</div>"):
+        assert "omment" not in "".join(_texts_of_host(*((page + beside).format(i) for i in "ab")))
+    wrapped = "<div class='with-sidebar'><article>Text {0}</article><aside><article>More {0}</article></aside></div>"
+    assert _texts_of_host(wrapped.format("a"), wrapped.format("b")) == ["Text a", "Text b"]
+    form = "<form id='aspnet'><nav>Menu</nav><h1>Title {0}</h1><p>Text {0}</form>"
+    assert _texts_of_host(form.format("a"), form.format("b")) == ["Title a\n\nText a", "Title b\n\nText b"]
+
+
 def test_nearest_vectors(spark):
     points = np.random.default_rng(1).normal(size=(300, 8)).astype(np.float32).astype(float)
     points[20:40] = points[20]
