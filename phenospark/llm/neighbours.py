@@ -4,6 +4,7 @@ The tree is fitted on at most ``SAMPLE`` vectors; every vector is then filed
 in a leaf.  A query walks the tree best bin first: a priority queue holds the
 branches passed by, and the nearest opens next.  How many leaves a query opens
 is calibrated: visits widen until sample queries find the wanted share of their true neighbours.
+Where these leaves hold too few vectors to fill an answer, the query opens more.
 
 Equal vectors are one node that carries its smallest ids, so very many copies
 weigh like one.  Leaves are searched in blocks of a bounded number of vectors and queries.
@@ -58,11 +59,11 @@ class Tree:
                 at[own] = low + (rows[own] @ self.centre[low : low + self.children[node]].T).argmax(axis=1)
         return self.leaf[at]
 
-    def visit(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The first ``leaves`` leaves, nearest branches first."""
+    def visit(self, query: np.ndarray, leaves: int, sizes: np.ndarray | None = None, wanted: int = 0) -> list[int]:
+        """The first ``leaves`` leaves, nearest branches first, and more until they hold ``wanted`` vectors by ``sizes``."""
         near = self.centre @ query
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < leaves:
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < leaves or held < wanted):
             _, node = heapq.heappop(queue)
             while self.children[node]:
                 low, n = self.first[node], self.children[node]
@@ -72,6 +73,7 @@ class Tree:
                         heapq.heappush(queue, (-near[other], other))
                 node = best
             found.append(int(self.leaf[node]))
+            held += int(sizes[found[-1]]) if sizes is not None else 0
         return found
 
 
@@ -169,12 +171,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
             if len(batch):
                 yield batch.assign(leaf=tree.file(unit(_matrix(batch["embedding"]))))
 
+    filed = stored(nodes.select("node", "embedding").mapInPandas(file, "node long, embedding array<float>, leaf long"), "leaves")
+    # One row per leaf of the tree, which was fitted on a bounded sample.
+    sizes = np.zeros(tree.leaves, np.int64)
+    for leaf, n in filed.groupBy("leaf").count().collect():
+        sizes[leaf] = n
+
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield batch.assign(leaves=[tree.visit(q, visits) for q in unit(_matrix(batch["embedding"]))])
+                yield batch.assign(leaves=[tree.visit(q, visits, sizes, k + 1) for q in unit(_matrix(batch["embedding"]))])
 
-    filed = stored(nodes.select("node", "embedding").mapInPandas(file, "node long, embedding array<float>, leaf long"), "leaves")
     queries = nodes.join(asked.select("node").distinct(), "node", "left_semi").select("node", "embedding")
     queries = queries.mapInPandas(visit, "node long, embedding array<float>, leaves array<long>")
     queries = stored(queries.select("node", "embedding", F.explode("leaves").alias("leaf")), "leaf-visits")
