@@ -1,8 +1,8 @@
-"""Removing repeated passages by a depth-limited radix sort of suffixes.
+"""Removing repeated passages by grouping equal windows of text in three passes.
 
-Suffixes are told apart only as far as ``DEPTH`` bytes, the length from which
-a repeat counts, and by ever longer keys, the most significant first.  After
-each pass only groups that still hold different members go on; the groups left
+A window is ``DEPTH`` bytes, the length from which a repeat counts.  Windows are
+grouped by hashes of ever more of their bytes, not sorted.  After each pass only
+groups that still hold different members go on; the groups left
 after ``DEPTH`` bytes are exactly the repeated windows.  Windows that lie side
 by side move as one run as long as their keys allow, which keeps the passes small.
 
