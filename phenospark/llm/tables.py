@@ -12,14 +12,17 @@ def read_table(spark, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, *folders: str) -> DataFrame:
     """Write ``df`` to a fresh folder that the cluster shares and read it back.
 
+    Each value of the columns ``folders`` has a folder of its own, so that a
+    filter on them reads only the rows it keeps.
+
     This cuts the lineage, so a lost executor repeats one step at most, and
     gives the planner the table's true size for its choice of joins.
     """
     path = run_root(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
