@@ -21,6 +21,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +96,21 @@ def counted_pretokens(documents: DataFrame, model: str) -> DataFrame:
     return stored(words.mapInPandas(count, "word string, n long, pieces int"), "pretokens")
 
 
+def most_frequent(counts: DataFrame, most: int) -> dict[str, int]:
+    """Piece counts of the most frequent short pre-tokens, at most ``most`` of them.
+
+    Pre-tokens are ranked by the order of magnitude of their occurrences, so
+    that no more than the wanted ones and one number for each rank leave the tasks.
+    """
+    short = counts.where(F.length("word") <= SHORT).withColumn("rank", F.floor(F.log2("n") * 16))
+    ranks = sorted(short.groupBy("rank").count().collect(), reverse=True)
+    within = [r["rank"] for r, total in zip(ranks, accumulate(r["count"] for r in ranks)) if total <= most]
+    if not within:
+        return {}
+    top = short.where(F.col("rank") >= within[-1]).select("word", "pieces").toPandas()
+    return dict(zip(top["word"], top["pieces"].tolist()))
+
+
 def rest_of_frequencies(documents: DataFrame, frequent: dict[str, int]) -> DataFrame:
     """Each document's tokens in ``frequent`` pre-tokens, and how often it holds each other one.
 
@@ -133,8 +149,7 @@ def rest_of_frequencies(documents: DataFrame, frequent: dict[str, int]) -> DataF
 def count_tokens(documents: DataFrame, model: str, frequent: int = FREQUENT) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` for every row of ``documents`` (``doc_id, text``)."""
     counts = counted_pretokens(documents, model)
-    top = counts.where(F.length("word") <= SHORT).orderBy(F.desc("n"), "word").limit(frequent).select("word", "pieces").toPandas()
-    parts = rest_of_frequencies(documents, dict(zip(top["word"], top["pieces"].tolist())))
+    parts = rest_of_frequencies(documents, most_frequent(counts, frequent))
     none = F.lit(None).cast("long")
     rest = parts.where("word is not null").join(counts.select("word", "pieces"), "word")
     rest = rest.select("row", none.alias("doc_id"), none.alias("n_bytes"), (F.col("n") * F.col("pieces")).alias("n"))
