@@ -4,7 +4,7 @@ Everything here returns a ``pyspark.sql.Column`` built from built-in
 functions, so it stays inside whole-stage code generation.
 """
 
-from phenospark.functions.dates import age_days, birth_date, within_age
+from phenospark.functions.dates import age_days, birth_date
 from phenospark.functions.codes import in_codes, tier_of
 from phenospark.functions.flags import FLAG, NO_FLAG, problem_list_flags
 from phenospark.functions.text import mentions, normalized_verdict
@@ -19,5 +19,4 @@ __all__ = [
     "normalized_verdict",
     "problem_list_flags",
     "tier_of",
-    "within_age",
 ]

@@ -19,12 +19,3 @@ def birth_date(birth_datetime: Column | str) -> Column:
 def age_days(event_date: Column | str, birth: Column | str) -> Column:
     """Whole days from the birth date to the event date (negative before birth)."""
     return F.datediff(event_date, birth).cast("bigint")
-
-
-def within_age(event_date: Column | str, birth: Column | str, max_days: int) -> Column:
-    """True when the event is at most ``max_days`` days after birth.
-
-    Events before birth pass; a NULL birth or event date gives NULL, which a
-    filter treats as false.
-    """
-    return F.datediff(event_date, birth) <= F.lit(max_days)

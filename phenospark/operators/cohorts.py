@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phenospark.operators.evidence import nephrology_ids
 from phenospark.phenotypes.glomerular import GLOMERULAR, CaseDefinition
 
-PERSON = ("person_id",)
-
 
 def not_in(
     rows: DataFrame,
@@ -50,11 +46,6 @@ def not_in(
     return kept.where(needed <= mode)
 
 
-def qualified_patients(by_counts: DataFrame, by_biopsy: DataFrame, keys: Sequence[str] = PERSON) -> DataFrame:
-    """Patients meeting either inclusion route, once each."""
-    return by_counts.select(*keys).unionByName(by_biopsy.select(*keys)).distinct()
-
-
 def exclude_deceased(qualified: DataFrame, death: DataFrame) -> DataFrame:
     """Remove patients listed in the death table (NOT IN semantics; the death date is ignored)."""
     return not_in(qualified, "person_id", death, "person_id")
@@ -89,36 +80,23 @@ def near_cases(
     """Non-cases with at least ``near_case_threshold`` distinct nephrology visits.
 
     No age, death or diagnosis test applies.  Cases are removed with NOT IN
-    semantics before counting.
+    semantics: visits without a patient pass only when there are no cases.
     """
     neph = nephrology_visits(visits.select("visit_occurrence_id", "person_id", "care_site_id", "provider_id"),
-                             care_sites, providers, definition).select("visit_occurrence_id", "person_id")
-    threshold = definition.near_case_threshold
+                             care_sites, providers, definition).select("person_id", "visit_occurrence_id")
     count = F.count_distinct("visit_occurrence_id").cast("bigint").alias("total_count")
+    enough = F.col("total_count") >= definition.near_case_threshold
     if cases_may_hold_null:
-        remaining = not_in(neph, "person_id", cases, "person_id")
-        return remaining.groupBy("person_id").agg(count).where(F.col("total_count") >= threshold)
-    ids = cases.select("person_id").where(F.col("person_id").isNotNull())
-    known = (
-        neph.where(F.col("person_id").isNotNull())
-        .join(ids, "person_id", "left_anti")
-        .groupBy("person_id")
-        .agg(count)
-        .where(F.col("total_count") >= threshold)
-    )
-    # Visits without a patient pass NOT IN only when there are no cases at all.
-    # They form a single group, settled by one global aggregate over those
-    # visits and the case ids in the same query, so the case plan's shuffles
-    # are shared rather than recomputed in a subquery.
-    orphans = neph.where(F.col("person_id").isNull()).select("visit_occurrence_id", F.lit(0).alias("case_rows"))
-    markers = ids.select(F.lit(None).cast("bigint").alias("visit_occurrence_id"), F.lit(1).alias("case_rows"))
-    orphan_row = (
-        orphans.unionByName(markers)
-        .agg(count, F.sum("case_rows").alias("case_rows"))
-        .where((F.coalesce(F.col("case_rows"), F.lit(0)) == 0) & (F.col("total_count") >= threshold))
-        .select(F.lit(None).cast("bigint").alias("person_id"), "total_count")
+        return not_in(neph.groupBy("person_id").agg(count).where(enough), "person_id", cases)
+    # Every case marks its own patient's group and that of the visits without a patient,
+    # so one aggregate counts visits and removes cases.
+    marked = cases.select(
+        F.explode(F.array("person_id", F.lit(None).cast("bigint"))).alias("person_id"),
+        F.lit(None).cast("bigint").alias("visit_occurrence_id"),
+        F.lit(True).alias("is_case"),
     )
-    return known.unionByName(orphan_row)
+    grouped = neph.withColumn("is_case", F.lit(False)).unionByName(marked).groupBy("person_id")
+    return grouped.agg(count, F.max("is_case").alias("is_case")).where(enough & ~F.col("is_case")).drop("is_case")
 
 
 def patient_lookup(result: DataFrame, person_id: int) -> DataFrame:

@@ -16,9 +16,9 @@ difference does.  The same two windows also elect one representative row per
 there, so distinct dates and visits are counted by plain sums in the final
 per-patient aggregate: no further distinct step or shuffle is needed.
 
-The windows are partitioned by (patient, date) and (patient, visit) rather
-than by patient alone, so a patient with a huge number of rows is spread over
-many tasks, and the per-patient aggregate combines map-side first.
+Rows are made distinct before the windows, by an aggregate that combines
+map-side.  A window group then holds one row for each tier, flag and date of a visit, or
+visit of a date, however many diagnoses are filed under that visit or date.
 """
 
 from __future__ import annotations
@@ -106,8 +106,9 @@ def mark_survival(stream: DataFrame, keys: Sequence[str] = PERSON) -> DataFrame:
 
     ``stream`` has ``keys``, ``tier``, ``visit_occurrence_id``,
     ``condition_start_date``, ``problem_list_flag`` (NULL for rows that are
-    not evidence) and ``pair_bit``.  Rows may repeat.
+    not evidence) and ``pair_bit``.  Repeated rows count once.
     """
+    stream = stream.distinct()
     by_date = Window.partitionBy(*keys, "condition_start_date")
     by_visit = Window.partitionBy(*keys, "visit_occurrence_id")
     order = [F.col("tier").asc_nulls_last(), F.col("problem_list_flag").asc_nulls_last(),

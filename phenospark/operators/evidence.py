@@ -26,7 +26,6 @@ from phenospark.functions import age_days, birth_date, in_codes, problem_list_fl
 from phenospark.phenotypes.glomerular import GLOMERULAR, CaseDefinition
 
 EVIDENCE_COLUMNS = ("person_id", "visit_occurrence_id", "condition_start_date", "problem_list_flag")
-TIMELINE_COLUMNS = ("person_id", "tier", "visit_occurrence_id", "condition_start_date", "problem_list_flag")
 PERSON = ("person_id",)
 
 
@@ -141,48 +140,6 @@ def acute_in_nephrology(
     )
 
 
-def evidence_rows(
-    young: DataFrame,
-    gate: DataFrame,
-    visits: DataFrame,
-    care_sites: DataFrame,
-    providers: DataFrame,
-    keys: Sequence[str] = PERSON,
-    definition: CaseDefinition = GLOMERULAR,
-) -> DataFrame:
-    """Evidence of all three tiers from diagnoses already past the age test.
-
-    ``young`` holds ``kidney_diagnoses`` columns plus ``keys``; ``gate`` holds
-    the ``keys`` of patients passing the single-date gate.  Rows may repeat;
-    callers that need a set apply ``distinct``.
-    """
-    broad = young.where(F.col("tier") == "broad")
-    gs = young.where(F.col("tier") == "gs").join(gate.select(*keys), list(keys), "left_semi")
-    acute = acute_in_nephrology(young.where(F.col("tier") == "acute"), visits, care_sites, providers, definition)
-    parts = [_flagged(df, keys, "visit_occurrence_id", definition) for df in (broad, acute, gs)]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
-
-
-def evidence_timeline(
-    conditions: DataFrame,
-    visits: DataFrame,
-    care_sites: DataFrame,
-    providers: DataFrame,
-    person: DataFrame,
-    definition: CaseDefinition = GLOMERULAR,
-) -> DataFrame:
-    """All three evidence tiers as one set, tagged by ``tier``."""
-    dx = kidney_diagnoses(conditions, definition)
-    young = under_age(dx, person, "condition_start_date", definition)
-    gate = single_date_gate(dx, PERSON, definition)
-    rows = evidence_rows(young, gate, visits, care_sites, providers, PERSON, definition)
-    return rows.select(*TIMELINE_COLUMNS).distinct()
-
-
-def _tier_evidence(timeline: DataFrame, tier: str) -> DataFrame:
-    return timeline.where(F.col("tier") == tier).select(*EVIDENCE_COLUMNS)
-
-
 def broad_evidence(conditions: DataFrame, person: DataFrame, definition: CaseDefinition = GLOMERULAR) -> DataFrame:
     """Broad-code evidence under the age limit, one row per distinct evidence tuple."""
     dx = kidney_diagnoses(conditions, definition).where(F.col("tier") == "broad")

@@ -111,9 +111,9 @@ def item_changes(intervals: DataFrame, keys: Sequence[str] = PERSON) -> DataFram
     )
 
 
-def encounter_onset(marked: DataFrame, threshold: int, merge_tier_rows: bool = False,
-                    keys: Sequence[str] = PERSON) -> DataFrame:
-    """``keys, encounter_date``: the first cutoff at which the encounter route holds."""
+def encounter_status(marked: DataFrame, threshold: int, merge_tier_rows: bool = False,
+                     keys: Sequence[str] = PERSON) -> DataFrame:
+    """``keys, change_date, holds``: whether the encounter route holds from each date of change on."""
     changes = item_changes(row_intervals(marked, keys), keys)
     per_tier = {t: F.sum(F.when(F.col("tier") == t, F.col("delta")).otherwise(0)) for t in ("broad", "acute", "gs")}
     broad_dates = marked.where((F.col("tier") == "broad") & F.col("condition_start_date").isNotNull()).select(
@@ -140,31 +140,51 @@ def encounter_onset(marked: DataFrame, threshold: int, merge_tier_rows: bool = F
         gs.alias("gs_npl"), F.lit(0).alias("gs_pl"),
         (F.col("broad") > 0).alias("has_broad"), (F.col("acute") > 0).alias("has_acute"), (gs > 0).alias("has_gs"),
     )
-    return (
-        counts.where(meets_count_threshold(threshold, merge_tier_rows))
-        .groupBy(*keys)
-        .agg(F.min("change_date").alias("encounter_date"))
+    return counts.select(*keys, "change_date", meets_count_threshold(threshold, merge_tier_rows).alias("holds"))
+
+
+def biopsy_onset() -> Column:
+    """The date from which a patient's summary meets the biopsy route, NULL if it never does."""
+    return F.when(F.col("by_biopsy"), F.greatest("biopsy_date", "first_dx_date"))
+
+
+def membership(summary: DataFrame, status: DataFrame, keys: Sequence[str] = PERSON) -> DataFrame:
+    """``keys, change_date, holds``: whether either route holds from each date of change on.
+
+    The biopsy route never stops holding, so it overrides all later encounter changes.
+    """
+    biopsies = summary.select(*keys, biopsy_onset().alias("bx")).where("bx is not null")
+    either = F.col("holds") | F.coalesce(F.col("change_date") >= F.col("bx"), F.lit(False))
+    changes = status.join(biopsies, list(keys), "left").select(*keys, "change_date", either.alias("holds"))
+    return changes.unionByName(biopsies.select(*keys, F.col("bx").alias("change_date"), F.lit(True).alias("holds")))
+
+
+def sizes_by_period(members: DataFrame, periods: DataFrame, period_of: Column) -> DataFrame:
+    """List size at the end of each period, with the patients that entered and left since the one before.
+
+    ``members`` are dates of change of patients' membership; ``period_of`` places
+    a ``change_date`` in its period, NULL past the last one.  ``periods`` has one column, ``period``.
+    """
+    last = members.withColumn("period", period_of).where("period is not null")
+    last = last.groupBy("person_id", "period").agg(F.max_by("holds", "change_date").alias("now"))
+    before = F.lag("now", 1, False).over(Window.partitionBy("person_id").orderBy("period"))
+    moves = last.withColumn("before", before).groupBy("period").agg(
+        F.expr("count_if(now AND NOT before)").alias("entered"), F.expr("count_if(before AND NOT now)").alias("exited")
     )
+    # One row for each period, so the running total is a single small task.
+    so_far = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = periods.join(moves, "period", "left").fillna(0)
+    return whole.select("period", F.sum(F.col("entered") - F.col("exited")).over(so_far).alias("cases"), "entered", "exited")
 
 
-def onset(summary: DataFrame, encounter_dates: DataFrame, first_diagnoses: DataFrame, cases: DataFrame,
-          keys: Sequence[str] = PERSON) -> DataFrame:
+def onset(summary: DataFrame, status: DataFrame, cases: DataFrame, keys: Sequence[str] = PERSON) -> DataFrame:
     """``person_id, index_date, route`` for each case: the earlier of the two routes' onsets.
 
-    ``summary`` has ``by_biopsy`` and ``biopsy_date``; ``first_diagnoses`` has
-    ``first_dx_date`` (any listed diagnosis at any age).
+    ``status`` tells when the encounter route held (``encounter_status``).
     """
-    routes = (
-        summary.join(cases, list(keys), "left_semi")
-        .select(*keys, "by_biopsy", "biopsy_date")
-        .join(encounter_dates, list(keys), "left")
-        .join(first_diagnoses, list(keys), "left")
-        .select(
-            *keys,
-            F.col("encounter_date").alias("enc"),
-            F.when(F.col("by_biopsy"), F.greatest("biopsy_date", "first_dx_date")).alias("bx"),
-        )
-    )
+    encounters = status.where("holds").groupBy(*keys).agg(F.min("change_date").alias("enc"))
+    routes = summary.join(cases, list(keys), "left_semi").select(*keys, biopsy_onset().alias("bx"))
+    routes = routes.join(encounters, list(keys), "left")
     route: Column = F.when(F.col("bx").isNull() | (F.col("enc") <= F.col("bx")), F.lit("encounters")).otherwise(
         F.lit("biopsy")
     )

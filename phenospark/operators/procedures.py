@@ -63,9 +63,3 @@ def biopsy_timeline_from(firsts: DataFrame, diagnosed: DataFrame, keys: Sequence
         .join(diagnosed, list(keys), "left_semi")
         .select(*keys, "biopsy_date", "transplant_date")
     )
-
-
-def biopsy_route(timeline: DataFrame, keys: Sequence[str] = PERSON) -> DataFrame:
-    """Patients whose first biopsy is strictly before their first transplant, or who had none."""
-    ok = F.col("transplant_date").isNull() | (F.col("biopsy_date") < F.col("transplant_date"))
-    return timeline.where(ok).select(*keys)

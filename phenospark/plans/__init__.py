@@ -1,5 +1,5 @@
 """Whole definitions and jobs composed from the operators."""
 
-from phenospark.plans.case_plan import CasePlan, Scenarios, age_limits, as_of_years
+from phenospark.plans.case_plan import CasePlan, Scenarios, age_limits
 
-__all__ = ["CasePlan", "Scenarios", "age_limits", "as_of_years"]
+__all__ = ["CasePlan", "Scenarios", "age_limits"]

@@ -26,7 +26,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phenospark.operators import cohorts, encounters, evidence, procedures, stream
+from phenospark.operators import cohorts, encounters, evidence, onset, procedures, stream
 from phenospark.phenotypes.glomerular import GLOMERULAR, CaseDefinition, max_age_days
 from phenospark.sources.tables import CohortInputs
 
@@ -68,11 +68,6 @@ class Scenarios:
         return expr
 
 
-def as_of_years(first: int, last: int) -> Scenarios:
-    """One variant per year, seeing events up to December 31 of that year."""
-    return Scenarios("as_of_year", tuple(range(first, last + 1)), cutoff_of=lambda y: f"{y:04d}-12-31")
-
-
 def as_of_date(cutoff: str) -> Scenarios:
     """A single variant seeing events up to ``cutoff`` (``YYYY-MM-DD``)."""
     return Scenarios("as_of_date", (cutoff,), cutoff_of=lambda d: d)
@@ -138,6 +133,8 @@ class CasePlan:
             *self.keys,
             *encounters.count_contributions(),
             F.when(F.col("tier") == "broad", F.col("condition_start_date")).alias("broad_date"),
+            F.col("condition_start_date").alias("dx_date"),
+            F.expr("date_rep AND condition_start_date IS NOT NULL").cast("int").alias("new_dx_date"),
             F.lit(True).alias("has_dx"),
             none_date.alias("bx_date"),
             none_date.alias("tx_date"),
@@ -146,6 +143,8 @@ class CasePlan:
             *self.keys,
             *encounters.empty_contributions(),
             none_date.alias("broad_date"),
+            none_date.alias("dx_date"),
+            F.lit(0).alias("new_dx_date"),
             F.lit(False).alias("has_dx"),
             F.when(F.col("is_biopsy"), F.col("procedure_date")).alias("bx_date"),
             F.when(F.col("is_transplant"), F.col("procedure_date")).alias("tx_date"),
@@ -154,6 +153,9 @@ class CasePlan:
             *encounters.count_aggregates(),
             F.min("broad_date").alias("first_broad_date"),
             F.max("broad_date").alias("last_broad_date"),
+            F.min("dx_date").alias("first_dx_date"),
+            F.max("dx_date").alias("last_dx_date"),
+            F.sum("new_dx_date").alias("dx_dates"),
             F.max("has_dx").alias("has_dx"),
             F.min("bx_date").alias("first_biopsy_date"),
             F.min("tx_date").alias("transplant_date"),
@@ -230,6 +232,22 @@ class CasePlan:
     def case_cohort(self) -> DataFrame:
         return cohorts.exclude_deceased(self.qualified, self.inputs.death)
 
+    @cached_property
+    def encounter_status(self) -> DataFrame:
+        d = self.definition
+        return onset.encounter_status(self.marked, d.case_threshold, d.merge_tier_rows, self.keys)
+
+    @cached_property
+    def index_dates(self) -> DataFrame:
+        """The date on which each case first met the definition, and by which route."""
+        return onset.onset(self.summary, self.encounter_status, self.case_cohort, self.keys)
+
+    @cached_property
+    def membership(self) -> DataFrame:
+        """From which dates on each living patient was, or was not, on the case list as of that date."""
+        changes = onset.membership(self.summary, self.encounter_status, self.keys)
+        return cohorts.exclude_deceased(changes, self.inputs.death)
+
     def near_cases(self, cases: DataFrame | None = None) -> DataFrame:
         if self.scenarios is not None:
             raise ValueError("near cases are defined for the plain definition only")

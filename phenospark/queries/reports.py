@@ -7,13 +7,16 @@ missing births), how the definition behaves over time and under its options.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from phenospark.operators import cohorts, evidence, onset
 from phenospark.phenotypes.glomerular import GLOMERULAR
-from phenospark.plans.case_plan import CasePlan, age_limits, as_of_date, as_of_years
+from phenospark.plans import studies
+from phenospark.plans.case_plan import CasePlan, age_limits, as_of_date
 from phenospark.sources.tables import load_inputs
 
 # Cutoff of the as-of case list.
@@ -40,43 +43,21 @@ def case_cohort_as_of(spark: SparkSession, data_dir: str, cutoff: str = AS_OF_CU
 
 
 def cohort_growth_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cases at the end of each year, with patients entering and leaving the list.
+    """Cases at the end of each year, with patients entering and leaving the list."""
+    years = _values(spark, "period", range(GROWTH_FIRST_YEAR, GROWTH_LAST_YEAR + 1), "int")
+    year = F.greatest(F.year("change_date"), F.lit(GROWTH_FIRST_YEAR))
+    within = F.when(year <= GROWTH_LAST_YEAR, year)
+    growth = onset.sizes_by_period(_plan(spark, data_dir).membership, years, within)
+    return growth.withColumnRenamed("period", "as_of_year")
 
-    All years are computed in one pass: each diagnosis and procedure is copied
-    into every year-end cutoff it precedes.
-    """
-    plan = _plan(spark, data_dir, scenarios=as_of_years(GROWTH_FIRST_YEAR, GROWTH_LAST_YEAR))
-    lists = plan.case_cohort.select("as_of_year", "person_id")
-    # A patient has at most one row per report year, so each window partition
-    # is small; lag and lead stand in for a self-join of the yearly lists.
-    by_patient = Window.partitionBy("person_id").orderBy("as_of_year")
-    year = F.col("as_of_year")
-    marked = lists.select(
-        "as_of_year",
-        F.coalesce(F.lag(year).over(by_patient) != year - 1, F.lit(True)).cast("int").alias("entered"),
-        F.coalesce(F.lead(year).over(by_patient) != year + 1, F.lit(True)).cast("int").alias("leaves"),
-    )
-    # A row counts toward its own year, and marks an exit in the next year
-    # when the patient is not in that year's list.
-    events = marked.select(
-        F.explode(
-            F.array(
-                F.struct(year.alias("as_of_year"), F.lit(1).alias("now"), F.col("entered"), F.lit(0).alias("exited")),
-                F.struct((year + 1).alias("as_of_year"), F.lit(0).alias("now"), F.lit(0).alias("entered"),
-                         F.col("leaves").alias("exited")),
-            )
-        ).alias("e")
-    ).select("e.*")
-    per_year = events.where(F.col("as_of_year") <= GROWTH_LAST_YEAR).groupBy("as_of_year").agg(
-        F.sum("now").alias("cases"),
-        F.sum("entered").alias("entered"),
-        F.sum("exited").alias("exited"),
-    )
-    years = _values(spark, "as_of_year", range(GROWTH_FIRST_YEAR, GROWTH_LAST_YEAR + 1), "int")
-    return years.join(per_year, "as_of_year", "left").select(
-        "as_of_year",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("cases", "entered", "exited")],
-    )
+
+def cohort_growth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases at the end of each month, with patients entering and leaving the list."""
+    ends = [dt.date(m // 12, m % 12 + 1, 1) - dt.timedelta(days=1) for m in range(GROWTH_FIRST_YEAR * 12 + 1, GROWTH_LAST_YEAR * 12 + 13)]
+    month = F.greatest(F.last_day("change_date"), F.lit(ends[0]))
+    within = F.when(month <= F.lit(ends[-1]), month)
+    growth = onset.sizes_by_period(_plan(spark, data_dir).membership, _values(spark, "period", ends, "date"), within)
+    return growth.withColumnRenamed("period", "month_end")
 
 
 def age_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,20 +306,12 @@ def case_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per case for chart review."""
     inputs = load_inputs(spark, data_dir)
     plan = CasePlan(inputs)
-    cases = plan.case_cohort
-    dx = evidence.kidney_diagnoses(inputs.condition_occurrence).join(cases, "person_id", "left_semi")
-    span = dx.groupBy("person_id").agg(
-        F.min("condition_start_date").alias("first_dx_date"),
-        F.max("condition_start_date").alias("last_dx_date"),
-        F.count_distinct("condition_start_date").cast("bigint").alias("dx_dates"),
-    )
     neph = _nephrology_visit_counts(inputs).select("person_id", "nephrology_visits")
     born = inputs.person.select("person_id", F.to_date("birth_datetime").alias("birth_date"))
     return (
-        cases.join(born, "person_id", "left")
-        .join(span, "person_id", "left")
+        plan.summary.join(plan.case_cohort, "person_id", "left_semi")
+        .join(born, "person_id", "left")
         .join(neph, "person_id", "left")
-        .join(plan.summary.select("person_id", "biopsy_date", "transplant_date"), "person_id", "left")
         .select(
             "person_id", "birth_date", "first_dx_date", "last_dx_date", "dx_dates",
             F.coalesce(F.col("nephrology_visits"), F.lit(0)).cast("bigint").alias("nephrology_visits"),
@@ -350,42 +323,10 @@ def case_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit, diagnosis, procedure and death record of each case and near case."""
-    inputs = load_inputs(spark, data_dir)
-    cases, near = _lists(inputs)
-    members = cases.select("person_id", F.lit("case").alias("cohort")).unionByName(
-        near.select("person_id", F.lit("near_case").alias("cohort"))
-    )
-    events = [
-        inputs.visit_occurrence.select(
-            "person_id", F.lit("visit").alias("kind"), F.col("visit_start_date").alias("event_date"),
-            F.col("visit_concept_id").alias("concept_id"), "visit_occurrence_id",
-            F.col("visit_source_value").alias("source_value"),
-        ),
-        inputs.condition_occurrence.select(
-            "person_id", F.lit("condition").alias("kind"), F.col("condition_start_date").alias("event_date"),
-            F.col("condition_concept_id").alias("concept_id"), "visit_occurrence_id",
-            F.col("condition_source_value").alias("source_value"),
-        ),
-        inputs.procedure_occurrence.select(
-            "person_id", F.lit("procedure").alias("kind"), F.col("procedure_date").alias("event_date"),
-            F.col("procedure_concept_id").alias("concept_id"), "visit_occurrence_id",
-            F.col("procedure_source_value").alias("source_value"),
-        ),
-        inputs.death.select(
-            "person_id", F.lit("death").alias("kind"), F.col("death_date").alias("event_date"),
-            F.col("cause_concept_id").alias("concept_id"), F.lit(None).cast("bigint").alias("visit_occurrence_id"),
-            F.lit(None).cast("string").alias("source_value"),
-        ),
-    ]
-    union = events[0]
-    for e in events[1:]:
-        union = union.unionByName(e)
-    return (
-        union.join(members, "person_id")
-        .select("person_id", "cohort", "kind", "event_date", F.col("concept_id").cast("bigint"),
-                F.col("visit_occurrence_id").cast("bigint"), "source_value")
-        .distinct()
-    )
+    plan = _plan(spark, data_dir)
+    members = studies.patient_lists(plan).withColumnRenamed("stratum", "cohort")
+    events = studies.clinical_events(plan).join(members, "person_id")
+    return events.select("person_id", "cohort", "kind", "event_date", "concept_id", "visit_occurrence_id", "source_value").distinct()
 
 
 def case_index_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,16 +341,4 @@ def case_index_date(spark: SparkSession, data_dir: str) -> DataFrame:
     'encounters'.  Columns: ``person_id, index_date, route`` ('encounters' or
     'biopsy').
     """
-    inputs = load_inputs(spark, data_dir)
-    plan = CasePlan(inputs)
-    d = plan.definition
-    cases = plan.case_cohort
-    marked = plan.marked.join(cases, "person_id", "left_semi")
-    encounter_dates = onset.encounter_onset(marked, d.case_threshold, d.merge_tier_rows)
-    first_dx = (
-        evidence.kidney_diagnoses(inputs.condition_occurrence)
-        .join(cases, "person_id", "left_semi")
-        .groupBy("person_id")
-        .agg(F.min("condition_start_date").alias("first_dx_date"))
-    )
-    return onset.onset(plan.summary, encounter_dates, first_dx, cases)
+    return _plan(spark, data_dir).index_dates

@@ -19,6 +19,9 @@ from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MARKER = "attempt string, at timestamp"
 
 
 class ResultExistsError(RuntimeError):
@@ -39,11 +42,8 @@ class ResultStore:
 
     # -- publishing -----------------------------------------------------------
     def published_attempt(self) -> str | None:
-        try:
-            markers = self.spark.read.schema("attempt string, at timestamp").parquet(f"{self.root}/published/*")
-            first = markers.orderBy("at", "attempt").take(1)
-        except AnalysisException:
-            return None
+        markers = read_if_present(self.spark, f"{self.root}/published/*", MARKER)
+        first = markers.orderBy("at", "attempt").take(1) if markers is not None else None
         return first[0]["attempt"] if first else None
 
     def begin(self) -> str:
@@ -56,7 +56,7 @@ class ResultStore:
     def publish(self) -> None:
         if self._attempt is None:
             raise RuntimeError("no attempt in progress")
-        marker = self.spark.createDataFrame([(self._attempt, datetime.now(timezone.utc))], "attempt string, at timestamp")
+        marker = self.spark.createDataFrame([(self._attempt, datetime.now(timezone.utc))], MARKER)
         marker.coalesce(1).write.parquet(f"{self.root}/published/{self._attempt}")
         if self.published_attempt() != self._attempt:
             raise ResultExistsError(f"another run published under {self.root} first")
@@ -65,23 +65,74 @@ class ResultStore:
     def _path(self, attempt: str, name: str) -> str:
         return f"{self.root}/attempts/{attempt}/{name}"
 
-    def save(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as table ``name`` of the current attempt and return it read back."""
+    def save(self, name: str, df: DataFrame, *folders: str) -> DataFrame:
+        """Write ``df`` as table ``name`` of the current attempt and return it read back.
+
+        Each value of the columns ``folders`` gets a folder of its own.
+        """
         if self._attempt is None:
             raise RuntimeError("call begin() before saving tables")
         path = self._path(self._attempt, name)
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        df.write.mode("errorifexists").partitionBy(*folders).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def load(self, name: str) -> DataFrame:
         """Read table ``name`` of the published attempt."""
         attempt = self.published_attempt()
         if attempt is None:
             raise ResultMissingError(f"no published result under {self.root}")
-        try:
-            return self.spark.read.parquet(self._path(attempt, name))
-        except AnalysisException as exc:
-            raise ResultMissingError(f"table {name} is not part of the result under {self.root}") from exc
+        table = read_if_present(self.spark, self._path(attempt, name))
+        if table is None:
+            raise ResultMissingError(f"table {name} is not part of the result under {self.root}")
+        return table
+
+
+class VersionedResults:
+    """Results under ``root`` that later runs replace as a whole.
+
+    Every version is a write-once ``ResultStore`` in a numbered folder, and the
+    latest published one is current.  Readers thus change from the old tables to the new
+    ones in one step, earlier versions stay readable, and of two runs that
+    race for the same number one is refused.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def latest(self) -> int:
+        """Number of the current version; 0 before the first."""
+        markers = read_if_present(self.spark, f"{self.root}/v*/published/*", MARKER)
+        if markers is None:
+            return 0
+        number = F.regexp_extract(F.col("_metadata.file_path"), r"/v(\d+)/published/", 1).cast("int")
+        return markers.agg(F.max(number)).first()[0] or 0
+
+    def version(self, number: int) -> ResultStore:
+        return ResultStore(self.spark, f"{self.root}/v{number}")
+
+    def current(self) -> ResultStore:
+        number = self.latest()
+        if not number:
+            raise ResultMissingError(f"no published version under {self.root}")
+        return self.version(number)
+
+    def begin(self) -> ResultStore:
+        """The next version, open for its tables; it becomes current when published."""
+        store = self.version(self.latest() + 1)
+        store.begin()
+        return store
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet files under ``path``, or None where it does not exist; other failures are raised."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -101,3 +152,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_root(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the cluster's shared folder."""
     return f"{shared_dir(spark)}/phenospark/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back, for results that a plan uses more than once."""
+    path = run_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -20,10 +20,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phenospark.sources.store import read_if_present
+
 # Number of hash buckets of the patient id that partition stored arrivals, so
 # a batch reads back only the buckets of the patients it touched.
 BUCKETS = 64
@@ -41,11 +42,8 @@ class BatchLog:
         self.root = root.rstrip("/")
 
     def _commits(self) -> DataFrame | None:
-        try:
-            markers = self.spark.read.schema("batch_id long, attempt string").parquet(f"{self.root}/_commits/*")
-        except AnalysisException:
-            return None
-        return markers.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+        markers = read_if_present(self.spark, f"{self.root}/_commits/*", "batch_id long, attempt string")
+        return None if markers is None else markers.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
 
     def committed(self, batch_id: int) -> bool:
         commits = self._commits()
@@ -70,11 +68,8 @@ class BatchLog:
         commits = self._commits()
         if commits is None:
             return None
-        try:
-            rows = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return None
-        return rows.join(commits, ["batch_id", "attempt"], "left_semi")
+        rows = read_if_present(self.spark, f"{self.root}/{name}")
+        return None if rows is None else rows.join(commits, ["batch_id", "attempt"], "left_semi")
 
 
 def latest(changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

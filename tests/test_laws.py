@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from helpers import spark_rows
 from phenospark.operators import encounters
-from phenospark.plans.case_plan import CasePlan, Scenarios, age_limits, as_of_years
+from phenospark.plans.case_plan import CasePlan, Scenarios, age_limits, as_of_date
 from phenospark.queries import approx, codes, reports
 from phenospark.sources.tables import load_inputs
 
@@ -52,8 +52,8 @@ def test_scenarios_equal_separate_runs(spark):
     inputs = load_inputs(spark, data_dir("sf0.01"))
     sweep = {r.age_limit_years: r.cases for r in reports.age_limit_sweep(spark, data_dir("sf0.01")).collect()}
     assert sweep[30] == CasePlan(inputs).case_cohort.count()
-    years = CasePlan(inputs, scenarios=as_of_years(2024, 2024)).case_cohort
-    assert years.count() == CasePlan(inputs).case_cohort.count()
+    at_the_end = CasePlan(inputs, scenarios=as_of_date("2024-12-31")).case_cohort
+    assert at_the_end.count() == CasePlan(inputs).case_cohort.count()
     limits = CasePlan(inputs, scenarios=age_limits([30])).case_cohort.select("person_id")
     assert spark_rows(limits) == spark_rows(CasePlan(inputs).case_cohort)
 
@@ -79,12 +79,35 @@ def test_index_date_is_first_as_of_date_listed(spark):
         )
 
 
-def test_growth_years_are_whole(spark):
-    rows = reports.cohort_growth_by_year(spark, data_dir("sf0.01")).orderBy("as_of_year").collect()
-    assert [r.as_of_year for r in rows] == list(range(2009, 2025))
-    assert rows[0].exited == 0 and rows[0].entered == rows[0].cases
-    for a, b in zip(rows, rows[1:]):
-        assert b.cases == a.cases + b.entered - b.exited
+def _lists_as_of(spark, d, cutoffs):
+    """The case list of each cutoff, by the plain definition over the rows up to it."""
+    as_of = Scenarios("as_of_date", tuple(c.isoformat() for c in cutoffs), cutoff_of=lambda v: v)
+    lists = {c.isoformat(): set() for c in cutoffs}
+    for r in CasePlan(load_inputs(spark, d), scenarios=as_of).case_cohort.collect():
+        lists[r.as_of_date].add(r.person_id)
+    return list(lists.values())
+
+
+def _sizes(lists):
+    return [(len(now), len(now - before), len(before - now)) for before, now in zip([set(), *lists], lists)]
+
+
+def test_growth_equals_the_lists_of_each_cutoff(spark):
+    """Brute force: every year's list, and those of some months in a row, computed from the rows up to its end."""
+    for d in (data_dir("sf0.01"), data_dir("odd")):
+        years = reports.cohort_growth_by_year(spark, d).orderBy("as_of_year").collect()
+        ends = [dt.date(y, 12, 31) for y in range(2009, 2025)]
+        assert [r.as_of_year for r in years] == [e.year for e in ends]
+        assert [(r.cases, r.entered, r.exited) for r in years] == _sizes(_lists_as_of(spark, d, ends))
+
+        months = reports.cohort_growth_by_month(spark, d).orderBy("month_end").collect()
+        ends = [r.month_end for r in months]
+        assert len(ends) == 192 and ends[0] == dt.date(2009, 1, 31) and ends[-1] == dt.date(2024, 12, 31)
+        for part in (slice(0, 10), slice(100, 112)):
+            want = _sizes(_lists_as_of(spark, d, ends[part]))
+            got = [(r.cases, r.entered, r.exited) for r in months[part]]
+            assert got[part.start > 0 :] == want[part.start > 0 :]
+        assert {r.month_end.year: r.cases for r in months if r.month_end.month == 12} == {r.as_of_year: r.cases for r in years}
 
 
 def test_approximate_counts_within_bounds(spark):

@@ -7,29 +7,70 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from phenospark.plans.jobs import build_case_cohort, build_near_cases
-from phenospark.sources.codelist import CodesetError, read_codeset_csv, validate_codeset
+from phenospark.queries import jobs
+from phenospark.sources.codelist import CODESET_SCHEMA, CodesetError, load_codeset, validate_codeset
 from phenospark.sources.store import ResultExistsError, ResultMissingError, ResultStore
 from phenospark.sources.tables import InputSchemaError, load_inputs, read_table, validate_inputs
 
 
-def test_codeset_csv_round_trip(spark, scratch_dir):
-    # A made-up code list in the shipped layout: header, CRLF ends, quoted comma, apostrophe, no final newline.
-    text = (
-        "snomed_concept,omop_concept_id,concept_name,nephrotic_syndrome,nephritis\r\n"
-        "1001,11,Plain name,0,1\r\n"
-        '1002,12,"Name, with comma",1,0\r\n'
-        "1003,13,Someone's syndrome,0,0"
-    )
-    path = os.path.join(scratch_dir, "codes.csv")
-    with open(path, "w", newline="") as f:
+HEADER = "snomed_concept,omop_concept_id,concept_name,nephrotic_syndrome,nephritis"
+# Made-up names that a careless reader changes.
+NAMES = ["Plain", "Name, with comma", 'A "quoted" one', "Someone's", " blanks  ", "", "line\nbreak", "line\r\nbreak", "É", "NULL", '"', "-"]
+
+
+def _codeset_file(folder, text):
+    path = os.path.join(folder, "codes.csv")
+    with open(path, "w", encoding="utf-8", newline="") as f:
         f.write(text)
-    df = read_codeset_csv(spark, path)
-    rows = sorted(tuple(r) for r in df.collect())
-    assert rows == [(1001, 11, "Plain name", 0, 1), (1002, 12, "Name, with comma", 1, 0),
-                    (1003, 13, "Someone's syndrome", 0, 0)]
-    validate_codeset(df)
+    return path
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_codeset_names_come_back_exactly(spark, scratch_dir, end):
+    quoted = [f'{i},{i + 100},"{n.replace(chr(34), chr(34) * 2)}",0,1' for i, n in enumerate(NAMES)]
+    path = _codeset_file(scratch_dir, end.join([HEADER, *quoted, "50,150,,1,0", "51,151,Bare name,1,0"]))
+    table = load_codeset(spark, path, ResultStore(spark, os.path.join(scratch_dir, "stored")))
+    want = [(i, i + 100, n, 0, 1) for i, n in enumerate(NAMES)] + [(50, 150, "", 1, 0), (51, 151, "Bare name", 1, 0)]
+    assert sorted(map(tuple, table.collect())) == want
+    assert table.schema == spark.createDataFrame([], CODESET_SCHEMA).schema
+
+
+@pytest.mark.parametrize("text", [
+    "snomed_concept,omop_concept_id,name,nephrotic_syndrome,nephritis\n1,2,x,0,1",
+    "omop_concept_id,snomed_concept,concept_name,nephrotic_syndrome,nephritis\n1,2,x,0,1",
+    HEADER + ",more\n1,2,x,0,1,5",
+    HEADER + "\n1,2,x,0",
+    HEADER + "\n1,2,x,0,1,5",
+    HEADER + "\n1,two,x,0,1",
+    HEADER + "\n1,2.5,x,0,1",
+    HEADER + "\n1,2,x,,1",
+    "1,2,x,0,1",
+])
+def test_malformed_codeset_stores_nothing(spark, scratch_dir, text):
+    store = ResultStore(spark, os.path.join(scratch_dir, "stored"))
+    with pytest.raises(Exception):
+        load_codeset(spark, _codeset_file(scratch_dir, text), store)
+    with pytest.raises(ResultMissingError):
+        store.load("condition_codeset")
+
+
+def test_codeset_rules(spark):
+    codeset = read_table(spark, data_dir("sf0.001"), "condition_codeset")
+    validate_codeset(codeset)
     with pytest.raises(CodesetError):
-        validate_codeset(df.unionByName(df.limit(1)).withColumn("nephritis", F.lit(1)))
+        validate_codeset(codeset.unionByName(codeset.limit(1)).withColumn("nephritis", F.lit(1)))
+
+
+def test_lookup_reads_the_stored_result(spark, scratch_dir, monkeypatch):
+    """With published results, neither the near-case job nor the lookup runs the case job."""
+    d, cases, near = data_dir("sf0.01"), os.path.join(scratch_dir, "cases"), os.path.join(scratch_dir, "near")
+    jobs.case_cohort_build(spark, d, cases)
+    monkeypatch.setattr(jobs, "build_case_cohort", None)
+    stored = {r.person_id: r.total_count for r in jobs.near_case_build(spark, d, cases, near).collect()}
+    monkeypatch.setattr(jobs, "build_near_cases", None)
+    person_id, count = min(stored.items())
+    assert [tuple(r) for r in jobs.patient_lookup(spark, d, person_id, near).collect()] == [(person_id, count)]
+    assert jobs.patient_lookup(spark, d, -5, near).collect() == []
 
 
 def test_case_job_stores_and_refuses_overwrite(spark, scratch_dir):
