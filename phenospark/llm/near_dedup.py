@@ -23,6 +23,7 @@ with fewer words than a shingle is one shingle; a NULL ``doc_id`` sorts last.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,40 +41,63 @@ SHARED = 33
 PERCENT = 80
 LEADERS = 3
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-BATCH_BYTES = 4 << 20
+SPACE = re.compile(rb"[\x09-\x0D ]")
+BATCH_BYTES = 1 << 20
+# Places of the filter that spares texts a shuffle; it never has more than one row for 64 of them.
+FILTER_PLACES = 1 << 26
 
 
-def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
-    """The sorted hashes of each text's distinct shingles."""
-    # A space after each text parts it from the next.
-    data = [(t or "").encode("utf-8", "replace").lower() + b" " for t in texts]
-    ends = np.cumsum([len(d) for d in data])
-    buffer = np.frombuffer(b"".join(data), np.uint8)
-    space = SPACES[buffer]
-    change = np.flatnonzero(np.diff(np.concatenate([[True], space]).astype(np.int8)))
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``data`` starts, and its hash."""
+    buffer = np.frombuffer(data, np.uint8)
+    change = np.flatnonzero(np.diff(np.concatenate([[True], SPACES[buffer], [True]]).astype(np.int8)))
     starts, stops = change[::2], change[1::2]
-    hashed = SpanHashes(buffer).of(starts, stops)
+    return starts, SpanHashes(buffer).of(starts, stops)
+
+
+def shingles(own: np.ndarray, words: int) -> np.ndarray:
+    """The sorted hashes of the distinct shingles of a text with these word hashes."""
+    n = min(words, len(own))
+    joined = own[: len(own) - n + 1].copy() if n else own
+    for i in range(1, n):
+        joined = mixed(joined * np.uint64(3) + own[i : len(own) - n + 1 + i])
+    return np.unique(joined)
+
+
+def shingle_sets(data: list[bytes], words: int) -> list[np.ndarray]:
+    """The shingles of each text."""
+    starts, hashes = word_hashes(b" ".join(data))
+    ends = np.cumsum([len(d) + 1 for d in data])
     bounds = np.searchsorted(starts, np.concatenate([[0], ends]))
-    sets = []
-    for a, b in zip(bounds, bounds[1:]):
-        own, n = hashed[a:b], min(words, b - a)
-        joined = own[: len(own) - n + 1].copy() if n else own
-        for i in range(1, n):
-            joined = mixed(joined * np.uint64(3) + own[i : len(own) - n + 1 + i])
-        sets.append(np.unique(joined))
-    return sets
+    return [shingles(hashes[a:b], words) for a, b in zip(bounds, bounds[1:])]
+
+
+def long_set(data: bytes, words: int) -> np.ndarray:
+    """The shingles of one long text, hashed a segment of whole words at a time."""
+    parts, start = [], 0
+    while start < len(data):
+        space = SPACE.search(data, start + BATCH_BYTES)
+        end = space.end() if space else len(data)
+        parts.append(word_hashes(data[start:end])[1])
+        start = end
+    return shingles(np.concatenate(parts), words)
 
 
 def _in_blocks(texts: pd.Series, words: int) -> Iterator[np.ndarray]:
-    """Sets of all texts, a few megabytes at a time."""
+    """Sets of all texts; what is hashed at once bounds the memory, however long a text is."""
     block, size = [], 0
     for text in texts:
-        block.append(text)
-        size += len(text or "")
-        if size > BATCH_BYTES:
+        data = (text or "").encode("utf-8", "replace").lower()
+        if block and size + len(data) > BATCH_BYTES:
             yield from shingle_sets(block, words)
             block, size = [], 0
-    yield from shingle_sets(block, words)
+        if len(data) > BATCH_BYTES:
+            yield long_set(data, words)
+        else:
+            block.append(data)
+            size += len(data)
+    if block:
+        yield from shingle_sets(block, words)
 
 
 def sketches(documents: DataFrame, words: int) -> DataFrame:
@@ -93,6 +117,24 @@ def sketches(documents: DataFrame, words: int) -> DataFrame:
     return rows.mapInPandas(build, "doc_id long, row_key binary, n_shingles long, set_key binary, sketch array<long>")
 
 
+def _marked_places(key: str) -> tuple[Column, Column]:
+    """The row of the filter, and the bit in it, that a key marks."""
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_PLACES))
+    return F.shiftright(place, 6), F.expr("shiftleft(1L, CAST(pmod(xxhash64({}), 64) AS INT))".format(key))
+
+
+def texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``id, text`` of the documents whose ``row_key`` is in ``wanted`` (``id, row_key``).
+
+    A filter of fixed size goes to every task first, so that few other texts are shuffled for the join.
+    """
+    row, bit = _marked_places("row_key")
+    places = wanted.groupBy(row.alias("place")).agg(F.bit_or(bit).alias("bits"))
+    texts = documents.select(row_key().alias("row_key"), "text").withColumns({"place": row, "bit": bit})
+    likely_wanted = texts.join(F.broadcast(places), "place").where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
+    return likely_wanted.select("row_key", "text").join(wanted, "row_key").select("id", "text")
+
+
 def full_sets(documents: DataFrame, nodes: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """``id, shingles`` of the nodes in ``ids``, from the texts that stand for them.
 
@@ -104,10 +146,8 @@ def full_sets(documents: DataFrame, nodes: DataFrame, ids: DataFrame, words: int
             sets = [s.view(np.int64) for s in _in_blocks(batch["text"], words)]
             yield pd.DataFrame({"id": batch["id"], "shingles": sets})
 
-    # Stored, so that the planner sees whether the keys are few enough to spare the texts a shuffle.
     wanted = stored(nodes.join(ids, "id").select("id", F.col("first.row_key").alias("row_key")), "wanted-sets")
-    texts = documents.select(row_key().alias("row_key"), "text").join(wanted, "row_key").select("id", "text")
-    return stored(texts.mapInPandas(build, "id long, shingles array<long>"), "full-sets")
+    return stored(texts_of(documents, wanted).mapInPandas(build, "id long, shingles array<long>"), "full-sets")
 
 
 def listed_values(nodes: DataFrame, percent: int) -> DataFrame:
@@ -156,9 +196,10 @@ def _within_reach(distance: Column, n: Column, m: Column, percent: int) -> Colum
 
 
 def departures(compared: DataFrame, leads: DataFrame) -> DataFrame:
-    """``id, lead, n, gone, added``: where sets depart from what most sets compared with the same leader hold.
+    """``id, lead, n, changed``: where sets depart from what most sets compared with the same leader hold.
 
-    ``gone`` counts the usual shingles that a set lacks, ``added`` holds its unusual ones.
+    ``changed`` has the unusual shingles of a set, then the usual ones that it
+    lacks, each in order.  Two sets differ in just those that only one of them has in ``changed``.
     """
     sides = [
         compared.select(
@@ -176,25 +217,54 @@ def departures(compared: DataFrame, leads: DataFrame) -> DataFrame:
     ])
     none = F.array().cast("array<long>")
     lost, new = (F.coalesce(f"usually_{c}", none) for c in ("lost", "new"))
+    added = F.concat(F.array_except("new", new), F.array_except(lost, "lost"))
+    gone = F.concat(F.array_except(new, "new"), F.array_except("lost", lost))
     return stored(
-        apart.join(usual, "lead", "left").select(
-            "id",
-            "lead",
-            "n",
-            (F.size(F.array_except("lost", lost)) + F.size(F.array_except(new, "new"))).alias("gone"),
-            F.concat(F.array_except("new", new), F.array_except(lost, "lost")).alias("added"),
-        ),
+        apart.join(usual, "lead", "left").select("id", "lead", "n", F.concat(F.array_sort(added), F.array_sort(gone)).alias("changed")),
         "departures",
     )
 
 
+def departed_pairs(apart: DataFrame, astray: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs around one leader that may link a set in ``astray`` (``id, lead``) to another component.
+
+    With ``excess`` as below, two sets reach the threshold just if the sum of
+    theirs is covered by the departures that they share.  The set with the
+    least excess is the hub: whatever links without sharing any links to the hub as well, so
+    one pair stands for all of these.  All other pairs share a departure, and as
+    many as they lack, so one of them is among the first in the order of both.
+    """
+    shared = 2 * (100 + percent)
+    excess = (100 + percent) * F.size("changed") - (100 - percent) * F.col("n")
+    around = apart.join(astray.select("lead").distinct(), "lead", "left_semi").join(components, "id", "left")
+    around = around.withColumns({"component": F.coalesce("component", "id"), "excess": excess})
+    hubs = around.groupBy("lead").agg(F.min_by(F.struct("id", "component", "excess"), F.struct("excess", "id")).alias("hub"))
+    around = around.join(hubs, "lead").withColumn("settled", F.col("excess") + F.col("hub.excess") <= 0)
+    to_hub = around.where("settled and component <> hub.component").select(F.col("id").alias("a"), F.col("hub.id").alias("b"))
+    around = stored(
+        around.select(
+            "id", "lead", "changed", "excess", "settled", F.size("changed").alias("changes"),
+            F.when(F.col("settled"), F.col("hub.component")).otherwise(F.col("component")).alias("component"),
+        ),
+        "around-leaders",
+    )
+    open_sets = around.where("not settled").join(astray, ["id", "lead"], "left_semi")
+    a, b = (
+        side.select("id", "lead", "excess", "changes", "component", F.posexplode("changed").alias("place", "shingle")).alias(name)
+        for side, name in ((open_sets, "a"), (around.join(open_sets.select("lead").distinct(), "lead", "left_semi"), "b"))
+    )
+    needed = F.ceil((F.col("a.excess") + F.col("b.excess")) / shared)
+    early = (F.col("a.place") + needed <= F.col("a.changes")) & (F.col("b.place") + needed <= F.col("b.changes"))
+    same = (F.col("a.lead") == F.col("b.lead")) & (F.col("a.shingle") == F.col("b.shingle"))
+    sharing = a.join(b, same & early & (F.col("a.component") != F.col("b.component")))
+    return to_hub.union(sharing.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
+
+
 def stray_pairs(lists: DataFrame, components: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
     """Sets outside the main component of their list, with those of the list that they may still be linked to.
 
-    Sets compared with the list's leader are known by their departures from
-    what is usual there.  Two of them differ in all their departures but those that
-    they share.  Where lacking the same shingles can't bring them together,
-    they must add the same unusual ones, and such pairs are found by these.
+    Sets compared with the list's leader are paired by their departures from
+    what is usual there (``departed_pairs``), all others with the whole list.
     """
     known = lists.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     known = stored(known, "listed-components")
@@ -219,21 +289,8 @@ def stray_pairs(lists: DataFrame, components: DataFrame, compared: DataFrame, pe
     in_lists = a.join(b, (F.col("a.value") == F.col("b.value")) & candidates & unknown)
 
     astray = stored(strays.where("compared").select("id", "lead").distinct(), "strays")
-    around = apart.join(astray.select("lead").distinct(), "lead", "left_semi").join(components, "id", "left")
-    around = around.withColumns({"more": F.size("added"), "component": F.coalesce("component", "id")})
-    a, b = around.join(astray, ["id", "lead"], "left_semi").alias("a"), around.alias("b")
-    distance = F.col("a.gone") + F.col("a.more") + F.col("b.gone") + F.col("b.more") - 2 * F.least("a.gone", "b.gone")
-    possible = _within_reach(distance, F.col("a.n"), F.col("b.n"), percent)
-    lacking = a.join(b, (F.col("a.lead") == F.col("b.lead")) & candidates & possible)
-
-    a, b = (side.select(f"{name}.*", F.explode("added").alias("shingle")).drop("added").alias(name) for side, name in ((a, "a"), (b, "b")))
-    same = (F.col("a.lead") == F.col("b.lead")) & (F.col("a.shingle") == F.col("b.shingle"))
-    adding = a.join(b, same & candidates & ~possible).groupBy("a.lead", F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(
-        F.first(distance).alias("distance"), F.first("a.n").alias("n"), F.first("b.n").alias("m"), F.count(F.lit(1)).alias("both")
-    )
-    adding = adding.where(_within_reach(F.col("distance") - 2 * F.col("both"), F.col("n"), F.col("m"), percent))
-    ids = [F.col("a.id").alias("a"), F.col("b.id").alias("b")]
-    return _distinct_pairs(in_lists.select(*ids).union(lacking.select(*ids)).union(adding.select("a", "b")))
+    ids = in_lists.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    return _distinct_pairs(ids.union(departed_pairs(apart, astray, components, percent)))
 
 
 def _attach(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:

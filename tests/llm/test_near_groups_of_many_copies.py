@@ -39,3 +39,10 @@ def test_strays_find_their_partners(spark, words):
     found = {r["doc_id"]: r["component_id"] for r in near_dedup.near_groups(documents, words).collect()}
     assert found == {i: root(i) for i in range(len(sets))}
     assert 1 < len(set(found.values())) < len(sets)
+
+
+def test_long_texts_are_hashed_in_segments():
+    """A text above the size hashed at once has the same set as one hashed whole."""
+    text = " ".join(f"w{i * 7919 % 99_991}" for i in range(300_000)) + "\t" + "x" * 10
+    whole = near_dedup.shingle_sets([text.encode()], 5)[0]
+    assert len(text) > near_dedup.BATCH_BYTES and (near_dedup.long_set(text.encode(), 5) == whole).all()
