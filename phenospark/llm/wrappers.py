@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -32,6 +33,8 @@ BLOCKS = set(
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "body"}
 TEXT = "#"
+# Elements opened deeper than this count as part of the one around them, as browsers do it.
+DEEPEST = 200
 
 # Elements, and words of class, id and role, that mark what is not the article.
 NOISE_TAGS = set("nav footer aside form button select menu dialog head".split())
@@ -56,6 +59,8 @@ def read_page(page: str) -> Iterator[tuple[str, tuple[str, ...], str]]:
     """Events of a page in order: ("text", path, decoded text), ("space", ...) and ("block", ...) where a block begins or ends."""
     path: tuple[str, ...] = ()
     tags: list[str] = []
+    # Open elements below the deepest level, by tag.
+    below: Counter[str] = Counter()
     at = 0
     for m in TOKEN.finditer(page):
         if m.start() > at:
@@ -69,9 +74,12 @@ def read_page(page: str) -> Iterator[tuple[str, tuple[str, ...], str]]:
         elif tag in ("br", "td", "th"):
             yield "space", path, " "
         if m[2]:
-            if tag in tags:
+            if below[tag]:
+                below[tag] -= 1
+            elif tag in tags:
                 depth = len(tags) - 1 - tags[::-1].index(tag)
                 path, tags = path[:depth], tags[:depth]
+                below.clear()
         else:
             closes = ENDS.get(tag, ())
             if tag in BLOCKS and tag != "li":
@@ -79,10 +87,15 @@ def read_page(page: str) -> Iterator[tuple[str, tuple[str, ...], str]]:
             for depth in range(len(tags) - 1, -1, -1):
                 if tags[depth] in closes:
                     path, tags = path[:depth], tags[:depth]
+                    below.clear()
                     break
                 if tags[depth] in SCOPES or tags[depth] in BLOCKS - {"p"} and "p" in closes and len(closes) == 1:
                     break
-            if tag not in VOID and not m[4].endswith("/"):
+            if tag in VOID or m[4].endswith("/"):
+                continue
+            if len(tags) == DEEPEST:
+                below[tag] += 1
+            else:
                 path, tags = (*path, label_of(tag, m[4])), [*tags, tag]
     if at < len(page):
         yield "text", path, html.unescape(page[at:])
