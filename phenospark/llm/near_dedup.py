@@ -7,8 +7,8 @@ node.  Of each set the ``SKETCH`` smallest hash values are retained.
    many as any set of sufficient similarity must share one of.  Values that
    only one set retains are never listed.
 2. Overlaps: in each list, however long, every set is compared with a few leaders only.
-   Sets that this leaves outside the list's main group are then compared with
-   the whole list, so no link between groups is missed and no list is expanded into all its pairs.
+   Sets that this leaves outside the list's main group are then paired by how
+   they depart from its leader, so no link between groups is missed and no list is expanded into all its pairs.
 3. The union sketch of a pair estimates its similarity; pairs far below the
    threshold go.
 4. Exact Jaccard on the full sets of shingles decides.
@@ -260,11 +260,11 @@ def departed_pairs(apart: DataFrame, astray: DataFrame, components: DataFrame, p
     return to_hub.union(sharing.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
 
 
-def stray_pairs(lists: DataFrame, components: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
-    """Sets outside the main component of their list, with those of the list that they may still be linked to.
+def open_lists(lists: DataFrame, components: DataFrame) -> DataFrame:
+    """``id, lead, component, main`` for the lists whose sets are not all in one component.
 
-    Sets compared with the list's leader are paired by their departures from
-    what is usual there (``departed_pairs``), all others with the whole list.
+    ``lead`` is the first leader of the list and ``main`` its largest component.
+    Lists of two sets are left out, as a leader has been compared with the other.
     """
     known = lists.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     known = stored(known, "listed-components")
@@ -272,25 +272,21 @@ def stray_pairs(lists: DataFrame, components: DataFrame, compared: DataFrame, pe
     main = groups.groupBy("value").agg(
         F.max_by("component", F.struct("sets", "component")).alias("main"),
         F.count(F.lit(1)).alias("groups"),
+        F.sum("sets").alias("sets"),
         F.min("first").getField("id").alias("lead"),
     )
-    main = stored(main.where("groups > 1"), "open-values")
-    apart = departures(compared, main.select("lead").distinct())
-    # All sets of a list have been compared with its leader.
-    open_lists = known.join(main, "value").where("id <> lead").join(
-        apart.select("id", "lead", F.lit(True).alias("compared")), ["id", "lead"], "left"
-    )
-    open_lists = stored(open_lists.fillna(False, "compared"), "open-lists")
-    strays = open_lists.where("component <> main")
+    apart = known.join(main.where("groups > 1 and sets > 2").drop("sets"), "value").where("id <> lead")
+    return stored(apart.select("id", "lead", "component", "main").distinct(), "open-lists")
+
 
-    candidates = (F.col("a.component") != F.col("b.component")) & _close_in_size("a.n", "b.n", percent)
-    a, b = strays.alias("a"), open_lists.alias("b")
-    unknown = ~(F.col("a.compared") & F.col("b.compared"))
-    in_lists = a.join(b, (F.col("a.value") == F.col("b.value")) & candidates & unknown)
+def stray_pairs(apart: DataFrame, components: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """Sets outside the main component of their list, with those that they may still be linked to.
 
-    astray = stored(strays.where("compared").select("id", "lead").distinct(), "strays")
-    ids = in_lists.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-    return _distinct_pairs(ids.union(departed_pairs(apart, astray, components, percent)))
+    ``apart`` are the ``open_lists``, all of whose sets have been ``compared`` with their leader.
+    """
+    changes = departures(compared, apart.select("lead").distinct())
+    astray = stored(apart.where("component <> main").select("id", "lead").distinct(), "strays")
+    return _distinct_pairs(departed_pairs(changes, astray, components, percent))
 
 
 def _attach(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -348,7 +344,14 @@ def near_groups(documents: DataFrame, words: int = 5, percent: int = PERCENT) ->
     compared = stored(compare(pairs, sets), "leader-differences")
     links = linked(compared, percent)
     components = connected(links)
-    strays = stray_pairs(lists, components, compared, percent).join(pairs, ["a", "b"], "left_anti")
+    apart = open_lists(lists, components)
+    # Sets that their sketch ruled out as the leader's copies may still be copies of each other.
+    far = _distinct_pairs(apart.select(F.col("id").alias("a"), F.col("lead").alias("b"))).join(pairs, ["a", "b"], "left_anti")
+    far = stored(far, "far-from-leader")
+    if not far.isEmpty():
+        sets = sets.union(full_sets(documents, nodes, _members(far).join(sets, "id", "left_anti"), words))
+        compared = compared.union(stored(compare(far, sets), "far-differences"))
+    strays = stray_pairs(apart, components, compared, percent).join(pairs, ["a", "b"], "left_anti")
     strays = stored(likely(strays, nodes), "stray-pairs")
     if not strays.isEmpty():
         more = _members(strays).join(sets, "id", "left_anti")
