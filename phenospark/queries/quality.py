@@ -10,15 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phenospark.sources.tables import CLINICAL_TABLES, read_table, read_tables, schema_findings
+from phenospark.sources.store import read_if_present
+from phenospark.sources.tables import CLINICAL_TABLES, read_table, schema_findings, table_path
 
 # The tables profiled by the NULL and repeat reports.
 PROFILED_TABLES = CLINICAL_TABLES + ("condition_codeset", "chart_review")
 
 
 def input_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each required input column: expected type, present, and whether its type converts."""
-    rows = schema_findings(read_tables(spark, data_dir))
+    """Each required input column: expected type, present, and whether its type converts.
+
+    The columns of a table that does not exist are listed as absent.
+    """
+    found = {name: read_if_present(spark, table_path(data_dir, name)) for name in CLINICAL_TABLES}
+    rows = schema_findings(found)
     return spark.createDataFrame(
         rows, "table_name string, column_name string, expected_type string, present boolean, type_ok boolean"
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from phenospark.functions import normalized_verdict
 from phenospark.plans.case_plan import CasePlan
 from phenospark.queries.reports import _nephrology_visit_counts
+from phenospark.sources.store import stored
 from phenospark.sources.tables import load_inputs, read_table
 
 # Patients drawn per stratum by the review sample.
@@ -125,7 +126,7 @@ def candidate_features(inputs) -> DataFrame:
 def review_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score candidates by the learned probability that review confirms them.
 
-    A logistic regression is fit on reviewed patients (confirmed = 1,
+    A logistic regression is fit on patients reviewed now or in an earlier study (confirmed = 1,
     not_case = 0; uncertain verdicts are left out) using the encounter counts,
     biopsy and transplant marks, nephrology visits and list membership, and
     then applied to every unreviewed case and near case.  Output:
@@ -136,19 +137,19 @@ def review_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
     inputs = load_inputs(spark, data_dir)
-    # Training and scoring both read the features; checkpointing them to the
-    # shared checkpoint folder runs the cohort plan once for both.
-    feats = candidate_features(inputs).checkpoint()
-    verdicts = latest_verdicts(read_table(spark, data_dir, "chart_review"))
+    # Training and scoring both read the features; storing them runs the cohort plan once for both.
+    feats = stored(candidate_features(inputs), "review-features")
+    reviews = [read_table(spark, data_dir, name).select("person_id", "review_date", "verdict") for name in ("chart_review", "earlier_review")]
+    verdicts = latest_verdicts(reviews[0].unionByName(reviews[1]))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    # The optimiser makes one pass per iteration; checkpointing the training
-    # rows keeps each pass from replaying the verdict join, and survives the
-    # loss of an executor.
-    labelled = assembler.transform(
+    # The optimiser makes one pass per iteration; storing the training rows keeps
+    # each pass from replaying the verdict join, and survives the loss of an executor.
+    labelled = assembler.transform(stored(
         feats.join(verdicts.where(F.col("verdict").isin("confirmed", "not_case")), "person_id").withColumn(
             "label", (F.col("verdict") == "confirmed").cast("double")
-        )
-    ).checkpoint()
+        ),
+        "review-labels",
+    ))
     model = LogisticRegression(maxIter=20, regParam=0.01).fit(labelled)
     candidates = feats.where(F.col("grp").isNotNull()).join(
         verdicts.select("person_id", F.lit(True).alias("reviewed")), "person_id", "left"

@@ -7,7 +7,7 @@ import pytest
 from conftest import data_dir
 from phenospark.phenotypes.glomerular import GLOMERULAR
 from phenospark.plans.case_plan import CasePlan
-from phenospark.queries import codes, quality, reports
+from phenospark.queries import codes, quality, reports, review
 from phenospark.sources.tables import CLINICAL_TABLES, load_inputs, read_table
 
 TIERS = {c: t for t in ("broad", "acute", "gs") for c in getattr(GLOMERULAR, t)}
@@ -202,3 +202,23 @@ def test_referential_integrity(t):
     linked = [r for r in t.condition_occurrence if r.visit_occurrence_id in visits]
     want.append(("condition_occurrence.visit_person", len(linked), sum(visits[r.visit_occurrence_id] != r.person_id for r in linked)))
     t.check(quality.referential_integrity_report, want)
+
+
+def test_schema_check_lists_absent_tables(spark, scratch_dir):
+    """An empty table of its own shape passes; all columns of tables that do not exist are reported."""
+    read_table(spark, data_dir("sf0.001"), "death").limit(0).write.parquet(f"{scratch_dir}/death.parquet")
+    rows = quality.input_schema_check(spark, scratch_dir).collect()
+    assert len(rows) == 21 and [(r.table_name, r.type_ok) for r in rows if r.present] == [("death", True)]
+    assert all(r.present and r.type_ok for r in quality.input_schema_check(spark, data_dir("sf0.001")).collect())
+
+
+def test_review_model_scores_reviewed_patients_apart(spark):
+    """Confirmed patients score higher on average than those found to be no case."""
+    scores = {r.person_id: r.score for r in review.review_outcome_model(spark, data_dir("sf0.01")).collect()}
+    verdicts = review.latest_verdicts(read_table(spark, data_dir("sf0.01"), "earlier_review")).collect()
+    by_verdict = defaultdict(list)
+    for r in verdicts:
+        if r.person_id in scores:
+            by_verdict[r.verdict].append(scores[r.person_id])
+    mean = {v: sum(x) / len(x) for v, x in by_verdict.items()}
+    assert all(0 <= s <= 1 for s in scores.values()) and mean["confirmed"] > mean["not_case"]
