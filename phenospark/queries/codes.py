@@ -128,9 +128,12 @@ def _age_at_first_diagnosis(inputs) -> DataFrame:
 def case_subtype(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case as nephrotic, nephritis, both or unclassified, from the code list flags."""
     inputs = load_inputs(spark, data_dir)
-    cases = CasePlan(inputs).case_cohort
-    codeset = read_table(spark, data_dir, "condition_codeset")
-    dx = evidence.kidney_diagnoses(inputs.condition_occurrence).join(cases, "person_id", "left_semi")
+    return subtypes(inputs.condition_occurrence, CasePlan(inputs).case_cohort, read_table(spark, data_dir, "condition_codeset"))
+
+
+def subtypes(diagnoses: DataFrame, cases: DataFrame, codeset: DataFrame) -> DataFrame:
+    """``person_id, nephrotic, nephritis, subtype`` for each of ``cases``."""
+    dx = evidence.kidney_diagnoses(diagnoses).join(cases, "person_id", "left_semi")
     flagged = attach_code_attributes(dx, codeset)
     per_case = flagged.groupBy("person_id").agg(
         F.coalesce(F.max(F.col("nephrotic_syndrome") == 1), F.lit(False)).alias("nephrotic"),

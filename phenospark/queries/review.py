@@ -20,6 +20,12 @@ from phenospark.sources.tables import load_inputs, read_table
 SAMPLE_SIZE = 50
 
 
+def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``person_id, review_date, verdict`` of the current and the earlier reviews."""
+    new, old = (read_table(spark, data_dir, name).select("person_id", "review_date", "verdict") for name in ("chart_review", "earlier_review"))
+    return new.unionByName(old)
+
+
 def latest_verdicts(reviews: DataFrame) -> DataFrame:
     """``person_id, verdict``: the verdict of each patient's latest review date.
 
@@ -139,8 +145,7 @@ def review_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = load_inputs(spark, data_dir)
     # Training and scoring both read the features; storing them runs the cohort plan once for both.
     feats = stored(candidate_features(inputs), "review-features")
-    reviews = [read_table(spark, data_dir, name).select("person_id", "review_date", "verdict") for name in ("chart_review", "earlier_review")]
-    verdicts = latest_verdicts(reviews[0].unionByName(reviews[1]))
+    verdicts = latest_verdicts(read_reviews(spark, data_dir))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     # The optimiser makes one pass per iteration; storing the training rows keeps
     # each pass from replaying the verdict join, and survives the loss of an executor.
