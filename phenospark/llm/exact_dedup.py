@@ -68,7 +68,7 @@ def mark_copies(documents: DataFrame, tracked: int = TRACKED) -> DataFrame:
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """The documents without exact copies, all columns kept."""
-    return join_decisions(documents, mark_copies(documents).where("kept"), [])
+    return join_decisions(documents, mark_copies(documents).where("kept"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def source_targets(sizes: list[int], max_repeats: int = MAX_REPEATS) -> list[flo
         for i in full:
             targets[i] = float(max_repeats * sizes[i])
             left -= max_repeats * sizes[i]
-        free = [i for i in free if i not in set(full)]
+        free = sorted(set(free).difference(full))
     return targets
 
 
@@ -82,7 +82,7 @@ def _in_shards(documents: DataFrame, seed: int, block_words: int) -> tuple[DataF
         ),
         "document-sizes",
     )
-    # One row per source: the table of totals is small next to the documents.
+    # One row per source, of which the driver holds up to some hundred thousand.
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).collect()
     totals = sorted(totals, key=lambda r: (r["source"] is None, r["source"] or ""))
     targets = source_targets([r["source_size"] for r in totals])
@@ -144,9 +144,8 @@ def apply_mix(documents: DataFrame, seed: int = SEED) -> DataFrame:
     placed, quotas = _in_shards(documents, seed, block_words=1)
     draw = F.pmod(F.xxhash64("row_key", F.lit(seed + 2)), F.lit(1 << 32)) / F.lit(float(1 << 32))
     copies = F.floor(F.col("words") / F.col("shard_size") + draw).cast("int")
-    taken = placed.where("size > 0").join(quotas, ["source_no", "shard"]).groupBy("row_key").agg(F.max(copies).alias("_times"))
-    chosen = join_decisions(documents, taken.where("_times > 0"), ["_times"])
-    return chosen.withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).drop("_times")
+    taken = placed.where("size > 0").join(quotas, ["source_no", "shard"]).groupBy("row_key").agg(F.max(copies).alias("times"))
+    return join_decisions(documents, taken.where("times > 0"), F.col("times"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

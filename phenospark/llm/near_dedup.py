@@ -376,7 +376,7 @@ def near_groups(documents: DataFrame, words: int = 5, percent: int = PERCENT) ->
 def drop_near_copies(documents: DataFrame, words: int = 5) -> DataFrame:
     """One document of each group of near duplicates, all columns kept."""
     kept = near_groups(documents, words).where("kept").select("row_key").distinct()
-    return join_decisions(documents, kept, [])
+    return join_decisions(documents, kept)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

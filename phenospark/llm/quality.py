@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenospark.llm.boosting import Trees, fit
@@ -84,39 +84,37 @@ def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_RO
     return fit(np.array(found["row"].tolist(), float), found["quality"].to_numpy(float))
 
 
-def score(documents: DataFrame, trees: Trees) -> DataFrame:
-    """The documents, all columns kept, with ``quality_score``."""
+def scorer(trees: Trees) -> Callable[[str], Column]:
+    """A function of a text column that gives its quality score."""
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(trees.score(_table(texts)) if len(texts) else [], dtype=float)
 
-    return documents.withColumn("quality_score", scored("text"))
+    return scored
 
 
-def in_held_out_fold(doc_id: str = "doc_id") -> F.Column:
+def in_held_out_fold(doc_id: str = "doc_id") -> Column:
     """Whether the document is of the fifth that no fit may see."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
-def learned_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """``documents`` scored by trees that learn from the labels outside the held-out fold."""
+def learned_quality(spark: SparkSession, data_dir: str) -> Callable[[str], Column]:
+    """The scorer that learns from the labels outside the held-out fold."""
     labels = read_table(spark, data_dir, "labels").where(~in_held_out_fold())
-    return score(documents, fit_quality(read_table(spark, data_dir, "documents"), labels))
+    return scorer(fit_quality(read_table(spark, data_dir, "documents"), labels))
 
 
 def drop_poor(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The documents whose score is good, all columns kept."""
-    return learned_quality(spark, documents, data_dir).where(F.col("quality_score") >= GOOD_SCORE).drop("quality_score")
+    """The documents whose score is good, all columns kept; NULL and empty texts are scored like any others."""
+    return documents.where(learned_quality(spark, data_dir)("text") >= GOOD_SCORE)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document."""
-    scored = learned_quality(spark, read_table(spark, data_dir, "documents").select("doc_id", "text"), data_dir)
-    return scored.select(
-        "doc_id",
-        in_held_out_fold().alias("held_out"),
-        F.col("quality_score").alias("score"),
-        (F.col("quality_score") >= GOOD_SCORE).cast("int").alias("predicted"),
+    scored = learned_quality(spark, data_dir)
+    documents = read_table(spark, data_dir, "documents").select("doc_id", scored("text").alias("score"))
+    return documents.select(
+        "doc_id", in_held_out_fold().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
     )

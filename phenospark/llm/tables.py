@@ -32,13 +32,16 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.unhex(digest)
 
 
-def join_decisions(documents: DataFrame, decisions: DataFrame, columns: list[str]) -> DataFrame:
-    """Whole documents with ``columns`` of the decisions taken on them.
+def join_decisions(documents: DataFrame, decisions: DataFrame, times: Column | None = None) -> DataFrame:
+    """The whole documents that ``decisions`` keep, each ``times`` over where that is given.
 
     ``decisions`` holds ``row_key`` once at most for each (id, text); documents
-    without a decision go, and of repeated rows one stays.
+    without a decision go, and of repeated rows one stays.  Documents travel as one
+    column, so that theirs may have any names.
     """
-    keyed = documents.withColumn("_row_key", row_key())
-    joined = keyed.join(decisions.select(F.col("row_key").alias("_row_key"), *columns), "_row_key")
-    first = F.row_number().over(Window.partitionBy("_row_key").orderBy("_row_key"))
-    return joined.withColumn("_copy", first).where("_copy = 1").drop("_copy", "_row_key")
+    keyed = documents.select(F.struct("*").alias("document"), row_key().alias("row_key"))
+    first = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    kept = keyed.join(decisions, "row_key").withColumn("copy", first).where("copy = 1")
+    if times is not None:
+        kept = kept.select("document", F.explode(F.sequence(F.lit(1), times)))
+    return kept.select("document.*")
