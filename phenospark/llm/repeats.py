@@ -20,7 +20,8 @@ Tasks drop all but the first of their own equal members before each shuffle,
 so a passage in very many documents sends one row a task at most.
 
 Defined results: a NULL text is empty and has nothing to remove; a NULL
-``doc_id`` sorts last; rows that repeat a ``doc_id`` are judged as one document.
+``doc_id`` sorts last; rows that share a ``doc_id`` are documents of their own, in the
+order of their texts' hashes, so of equal rows one stays whole.
 Two hashes, 96 bits at least, stand for the bytes compared.
 """
 
@@ -43,7 +44,6 @@ BLOCK = 8
 # Windows hashed at once and rows held before a task sends them on; both bound its memory.
 SEGMENT = 1 << 20
 HELD_ROWS = 2_000_000
-NO_ID = (1 << 63) - 1
 
 REPEAT, ANCHOR, SURROUNDED, EXTRA = range(4)
 
@@ -174,12 +174,23 @@ def _held(rows: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pd.DataFrame]:
     yield from _settle(lot)
 
 
-def _doc() -> Column:
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+def numbered(documents: DataFrame) -> DataFrame:
+    """``doc_id, text, doc``: ``doc`` tells rows apart and grows in the order in which passages count as earlier.
+
+    It is the id itself where every row has one of its own.
+    """
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if rows.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return rows.withColumn("doc", F.col("doc_id"))
+    # Equal rows are parted by where they lie, so that very many of them spread over tasks.
+    rows = rows.withColumns({"hash": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
+    order = [F.col("doc_id").asc_nulls_last(), "hash", "row"]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(ordered.select("doc_id", "text", F.monotonically_increasing_id().alias("doc")), "numbered-documents")
 
 
 def anchored(documents: DataFrame) -> DataFrame:
-    """First pass: every run of windows under its anchor."""
+    """First pass: every run of windows of the numbered ``documents`` under its anchor."""
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
@@ -187,7 +198,7 @@ def anchored(documents: DataFrame) -> DataFrame:
                 key, whole, start, shape = _anchored_runs(data, ends)
                 yield key, whole, *_locate(start, ends, ids, offsets), shape
 
-    return documents.select(_doc().alias("doc"), "text").mapInPandas(lambda batches: _held(runs(batches)), ROWS)
+    return documents.select("doc", "text").mapInPandas(lambda batches: _held(runs(batches)), ROWS)
 
 
 def _blocks(data: np.ndarray, doc: int, start: np.ndarray, shape: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -219,15 +230,12 @@ def blocks_of(documents: DataFrame, runs: DataFrame) -> DataFrame:
                 data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
                 start = np.array([r["start"] for r in listed], np.int64)
                 shape = np.array([r["shape"] for r in listed], np.int64)
-                # Rows that repeat an id may be shorter than the text the runs came from.
-                inside = start + (shape >> 7) + DEPTH - 1 <= len(data)
-                start, shape = start[inside], shape[inside]
                 for part in np.unique(start // SEGMENT):
                     own = start // SEGMENT == part
                     yield _blocks(data, doc, start[own], shape[own])
 
     listed = runs.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "shape"))).alias("runs"))
-    texts = documents.select(_doc().alias("doc"), "text").join(listed, "doc")
+    texts = documents.select("doc", "text").join(listed, "doc")
     return texts.mapInPandas(lambda batches: _held(blocks(batches)), f"{ROWS}, parts binary")
 
 
@@ -269,7 +277,7 @@ def _sorted_out(rows: DataFrame, name: str, *carried: str) -> tuple[DataFrame, D
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
-    """Spans ``doc, start, n`` (bytes) covered by windows that also start earlier."""
+    """Spans ``doc, start, n`` (bytes) of the numbered ``documents`` covered by windows that also start earlier."""
     by_anchor, runs = _sorted_out(anchored(documents), "anchored-runs")
     by_block, blocks = _sorted_out(blocks_of(documents, runs), "blocks", "parts")
     by_window, _ = _sorted_out(windows_of(blocks), "windows")
@@ -296,9 +304,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             out = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
             yield pd.concat([batch[["doc_id"]].astype("Int64").reset_index(drop=True), out], axis=1)
 
+    documents = numbered(documents)
     spans = repeated_spans(documents).groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _doc().alias("doc"))
-    joined = texts.join(spans, "doc", "left").select("doc_id", "text", "spans")
+    joined = documents.join(spans, "doc", "left").select("doc_id", "text", "spans")
     return joined.mapInPandas(build, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
