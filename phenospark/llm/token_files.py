@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from phenospark.llm.tables import read_table, stored
 from phenospark.llm.tokens import WordEncoder, tokenizer_path
-from phenospark.sources.store import run_root
 
 VOCABULARY = "word_bpe_49k.json"
 FRAME_IDS = 100_000
@@ -169,7 +168,8 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
 
 def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents written as token ids and read back from the files."""
-    folder = run_root(spark, "token-files")
-    folder = folder if ":" in folder else f"file://{folder}"
+    # Spark tells the file system of the shared folder, which its name may leave to the cluster's default.
+    beside = stored(spark.range(1), "token-files").inputFiles()[0]
+    folder = f"{beside.rpartition('/')[0]}/ids"
     manifest = write_token_files(read_table(spark, data_dir, "documents"), tokenizer_path(VOCABULARY), folder)
     return read_token_files(manifest, folder)
