@@ -1,16 +1,18 @@
 """Approximate nearest neighbours by a hierarchical k-means tree.
 
-The tree is fitted on at most ``SAMPLE`` vectors; every vector is then filed
-in a leaf.  A query walks the tree best bin first: a priority queue holds the
+The tree grows with the table: a leaf with too many vectors is split by
+k-means in a task of its own, fitted on a sample of the leaf, until all leaves
+are small.  A query walks the tree best bin first: a priority queue holds the
 branches passed by, and the nearest opens next.  How many leaves a query opens
-is calibrated: visits widen until sample queries find the wanted share of their true neighbours.
-Where these leaves hold too few vectors to fill an answer, the query opens more.
+is calibrated: visits widen until sample queries find the wanted share of
+their true neighbours, which one pass over all vectors tells.  Where these
+leaves hold too few vectors to fill an answer, the query opens more.
 
 Equal vectors are one node that carries its smallest ids, so very many copies
 weigh like one.  Leaves are searched in blocks of a bounded number of vectors and queries.
 
 Defined results: vectors that are NULL, zero or hold a NULL or non-finite
-component take no part, nor do those not of the most frequent length; ties go to the smaller id.
+component take no part; a shorter vector counts as if zeros followed; ties go to the smaller id.
 """
 
 from __future__ import annotations
@@ -26,10 +28,15 @@ from pyspark.sql import functions as F
 
 from phenospark.llm.tables import read_table, stored
 
-# Vectors that the tree is fitted on; bounds the driver's work and the tree sent to tasks.
+# Vectors of a leaf that its split is fitted on, on average; bounds the work of one task.
 SAMPLE = 20_000
 BRANCHES = 8
-LEAF_SAMPLE = 400
+# Leaves with more vectors are split.
+LEAF_ROWS = 4096
+# Sampled vectors that a new leaf needs at least.
+LEAF_SAMPLE = 50
+# Bound of the tree that goes to every task.  Leaves of a table too large for it hold more vectors.
+TREE_BYTES = 64 << 20
 RECALL = 0.98
 CALIBRATION_QUERIES = 400
 BLOCK = 2048
@@ -38,44 +45,55 @@ SEED = 5
 
 @dataclass
 class Tree:
-    """Nodes as arrays: ``first`` child and number of children; leaves have a ``leaf`` number from 0, others -1."""
+    """Nodes as arrays: ``centre``, ``first`` child and number of ``children``; a leaf has none and goes by its node's number."""
 
     centre: np.ndarray
     first: np.ndarray
     children: np.ndarray
-    leaf: np.ndarray
 
-    @property
-    def leaves(self) -> int:
-        return int(self.leaf.max()) + 1
-
-    def file(self, rows: np.ndarray) -> np.ndarray:
-        """The leaf of each unit vector."""
-        at = np.zeros(len(rows), np.int64)
+    def file(self, rows: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """The leaf of each unit vector, looked for from the node ``start`` down."""
+        at = start.copy()
         while (inner := self.children[at] > 0).any():
             for node in np.unique(at[inner]):
                 own = np.flatnonzero(at == node)
                 low = self.first[node]
                 at[own] = low + (rows[own] @ self.centre[low : low + self.children[node]].T).argmax(axis=1)
-        return self.leaf[at]
+        return at
 
-    def visit(self, query: np.ndarray, leaves: int, sizes: np.ndarray | None = None, wanted: int = 0) -> list[int]:
-        """The first ``leaves`` leaves, nearest branches first, and more until they hold ``wanted`` vectors by ``sizes``."""
-        near = self.centre @ query
-        queue, found, held = [(0.0, 0)], [], 0
-        while queue and (len(found) < leaves or held < wanted):
+    def walk(self, query: np.ndarray) -> Iterator[int]:
+        """All leaves in the order in which a query opens them: nearest branches first."""
+        queue = [(0.0, 0)]
+        while queue:
             _, node = heapq.heappop(queue)
             while self.children[node]:
-                low, n = self.first[node], self.children[node]
-                best = low + int(near[low : low + n].argmax())
-                for other in range(low, low + n):
-                    if other != best:
-                        heapq.heappush(queue, (-near[other], other))
-                node = best
-            found.append(int(self.leaf[node]))
-            held += int(sizes[found[-1]]) if sizes is not None else 0
+                low = int(self.first[node])
+                near = (self.centre[low : low + self.children[node]] @ query).tolist()
+                best = near.index(max(near))
+                for i, score in enumerate(near):
+                    if i != best:
+                        heapq.heappush(queue, (-score, low + i))
+                node = low + best
+            yield node
+
+    def visit(self, query: np.ndarray, leaves: int, sizes: np.ndarray, wanted: int) -> list[int]:
+        """The first ``leaves`` leaves, and more until they hold ``wanted`` vectors by ``sizes``."""
+        found, held = [], 0
+        for leaf in self.walk(query):
+            found.append(leaf)
+            held += sizes[leaf]
+            if len(found) >= leaves and held >= wanted:
+                break
         return found
 
+    def graft(self, leaf: int, part: Tree) -> None:
+        """Put ``part`` in the place of a leaf; the numbers of all other nodes stay."""
+        shift = len(self.centre) - 1
+        self.first[leaf], self.children[leaf] = part.first[0] + shift, part.children[0]
+        self.centre = np.concatenate([self.centre, part.centre[1:]])
+        self.first = np.concatenate([self.first, part.first[1:] + shift])
+        self.children = np.concatenate([self.children, part.children[1:]])
+
 
 def unit(rows: np.ndarray) -> np.ndarray:
     # Scaled first, so that squares neither overflow nor vanish.
@@ -83,25 +101,24 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def fit_tree(rows: np.ndarray, branches: int = BRANCHES, leaf_size: int = LEAF_SAMPLE, turns: int = 8) -> Tree:
-    """Split unit vectors by k-means, again and again, until leaves are small."""
+def fit_tree(rows: np.ndarray, leaf_size: int, branches: int = BRANCHES, turns: int = 8) -> Tree:
+    """Split unit vectors by k-means, again and again, until leaves hold ``leaf_size`` at most."""
     rng = np.random.default_rng(SEED)
-    centre, first, children, leaf = [rows.mean(axis=0) if len(rows) else np.zeros(1)], [0], [0], [-1]
-    waiting, leaves = [(0, np.arange(len(rows)))], 0
+    centre, first, children = [rows.mean(axis=0)], [0], [0]
+    waiting = [(0, np.arange(len(rows)))]
     for node, own in waiting:
-        parts = []
-        if len(own) > leaf_size:
-            points = rows[own]
-            means = points[rng.choice(len(own), branches, replace=False)]
-            for _ in range(turns):
-                nearest = (points @ means.T).argmax(axis=1)
-                sums = np.stack([points[nearest == k].sum(axis=0) for k in range(branches)])
-                size = np.linalg.norm(sums, axis=1, keepdims=True)
-                means = np.where(size > 1e-12, sums / np.maximum(size, 1e-12), means)
+        if len(own) <= max(leaf_size, branches):
+            continue
+        points = rows[own]
+        means = points[rng.choice(len(own), branches, replace=False)]
+        for _ in range(turns):
             nearest = (points @ means.T).argmax(axis=1)
-            parts = [(means[k], own[nearest == k]) for k in range(branches) if (nearest == k).any()]
+            sums = np.stack([points[nearest == k].sum(axis=0) for k in range(branches)])
+            size = np.linalg.norm(sums, axis=1, keepdims=True)
+            means = np.where(size > 1e-12, sums / np.maximum(size, 1e-12), means)
+        nearest = (points @ means.T).argmax(axis=1)
+        parts = [(means[k], own[nearest == k]) for k in range(branches) if (nearest == k).any()]
         if len(parts) < 2:
-            leaf[node], leaves = leaves, leaves + 1
             continue
         first[node], children[node] = len(centre), len(parts)
         for mean, members in parts:
@@ -109,25 +126,96 @@ def fit_tree(rows: np.ndarray, branches: int = BRANCHES, leaf_size: int = LEAF_S
             centre.append(mean)
             first.append(0)
             children.append(0)
-            leaf.append(-1)
-    return Tree(np.array(centre), np.array(first), np.array(children), np.array(leaf))
-
-
-def calibrate(tree: Tree, rows: np.ndarray, k: int, recall: float = RECALL) -> int:
-    """Leaves to open so that sample queries find ``recall`` of their ``k`` neighbours in the sample."""
-    queries = rows[np.random.default_rng(SEED).permutation(len(rows))[:CALIBRATION_QUERIES]]
-    if len(rows) <= k + 1:
-        return tree.leaves
-    filed = tree.file(rows)
-    order = np.array([tree.visit(q, tree.leaves) for q in queries])
-    place = np.empty_like(order)
-    np.put_along_axis(place, order, np.arange(tree.leaves)[None, :], axis=1)
-    # The nearest is the query itself.
-    near = np.argsort(-(queries @ rows.T), axis=1)[:, 1 : k + 1]
-    needed = np.take_along_axis(place, filed[near], axis=1)
+    return Tree(np.array(centre), np.array(first), np.array(children))
+
+
+def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
+    """The vectors as rows of ``width`` numbers, zeros after the shorter ones."""
+    if (vectors.str.len() == width).all():
+        return np.array(vectors.tolist(), np.float64).reshape(-1, width)
+    rows = np.zeros((len(vectors), width))
+    for row, vector in zip(rows, vectors):
+        row[: len(vector)] = vector
+    return rows
+
+
+def grow_tree(nodes: DataFrame, width: int) -> tuple[Tree, DataFrame, np.ndarray]:
+    """The tree over ``nodes`` (``node, embedding``), the nodes with their ``leaf``, and the number of nodes in each leaf.
+
+    Each pass splits all large leaves at once, each into up to some hundred, so few passes do for any table.
+    """
+    spark = nodes.sparkSession
+    tree = Tree(np.zeros((1, width)), np.zeros(1, np.int64), np.zeros(1, np.int64))
+    filed = nodes.select("node", "embedding", F.lit(0).cast("long").alias("leaf"))
+    total = filed.count()
+    most = max(LEAF_ROWS, BRANCHES * total * width * 8 // TREE_BYTES)
+
+    def split(rows: pd.DataFrame) -> pd.DataFrame:
+        points = unit(_matrix(rows["embedding"], width))
+        # Half of what a leaf may hold, so that chance in the sample does not call for another pass.
+        part = fit_tree(points, max(LEAF_SAMPLE, int(len(points) * most / 2 / rows["size"].iloc[0])))
+        found = {"leaf": rows["leaf"].iloc[0], "centre": part.centre.ravel(), "first": part.first, "children": part.children}
+        return pd.DataFrame({name: [value] for name, value in found.items()})
+
+    def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield batch.assign(leaf=tree.file(unit(_matrix(batch["embedding"], width)), batch["leaf"].to_numpy()))
+
+    sizes, whole = {0: total}, set()
+    while large := [(leaf, n) for leaf, n in sizes.items() if n > most and leaf not in whole]:
+        sample = filed.join(F.broadcast(spark.createDataFrame(large, "leaf long, size long")), "leaf")
+        sample = sample.where(F.pmod(F.xxhash64("embedding"), "size") < SAMPLE)
+        parts = sample.groupBy("leaf").applyInPandas(split, "leaf long, centre array<double>, first array<long>, children array<long>")
+        for leaf, centre, first, children in parts.collect():
+            part = Tree(np.reshape(centre, (-1, width)), np.array(first), np.array(children))
+            if part.children[0]:
+                tree.graft(leaf, part)
+        # Vectors of one direction cannot be told apart; their leaf stays and is searched in blocks.
+        whole |= {leaf for leaf, _ in large if not tree.children[leaf]}
+        filed = stored(filed.mapInPandas(file, filed.schema), "leaves")
+        sizes = dict(filed.groupBy("leaf").count().collect())
+    held = np.zeros(len(tree.centre), np.int64)
+    held[list(sizes)] = list(sizes.values())
+    return tree, filed, held
+
+
+def calibrate(tree: Tree, filed: DataFrame, width: int, total: int, k: int, recall: float = RECALL) -> int:
+    """Leaves to open so that sample queries find ``recall`` of their ``k`` true neighbours among all vectors."""
+    if not tree.children[0]:
+        return 1
+    chosen = filed.where(F.pmod(F.xxhash64("embedding", F.lit(SEED)), F.lit(total)) < CALIBRATION_QUERIES).select("node", "embedding").toPandas()
+    if chosen.empty:
+        return int((tree.children == 0).sum())
+    queries, own = unit(_matrix(chosen["embedding"], width)), chosen["node"].to_numpy()[:, None]
+
+    def closest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        score, leaf = np.empty((len(queries), 0)), np.empty((len(queries), 0), np.int64)
+        for batch in batches:
+            if batch.empty:
+                continue
+            near = queries @ unit(_matrix(batch["embedding"], width)).T
+            near[own == batch["node"].to_numpy()[None, :]] = -2
+            score = np.hstack([score, near])
+            leaf = np.hstack([leaf, np.broadcast_to(batch["leaf"].to_numpy(), near.shape)])
+            best = np.argsort(-score, axis=1)[:, :k] if score.shape[1] <= k else np.argpartition(-score, k - 1, axis=1)[:, :k]
+            score, leaf = np.take_along_axis(score, best, 1), np.take_along_axis(leaf, best, 1)
+        query = np.repeat(np.arange(len(queries)), score.shape[1])
+        yield pd.DataFrame({"query": query, "leaf": leaf.ravel(), "score": score.ravel()})
+
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "leaf")
+    near = filed.mapInPandas(closest, "query long, leaf long, score double").where("score > -2")
+    near = near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).select("query", "leaf").toPandas()
+    needed = []
+    for query, leaves in near.groupby("query")["leaf"]:
+        missing = leaves.value_counts().to_dict()
+        for place, leaf in enumerate(tree.walk(queries[query])):
+            needed += [place] * missing.pop(leaf, 0)
+            if not missing:
+                break
     visits = 1
-    while (needed < visits).mean() < recall:
-        visits = min(tree.leaves, visits + max(1, visits // 8))
+    while (np.array(needed) < visits).mean() < recall:
+        visits += max(1, visits // 8)
     return visits
 
 
@@ -137,19 +225,12 @@ def usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _matrix(vectors: pd.Series) -> np.ndarray:
-    return np.array(vectors.tolist(), np.float64)
-
-
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """The ``k`` nearest of ``vectors`` (``vec_id, embedding``) for each query among them, by cosine.
 
     Returns ``query_id, rank, vec_id, score``.
     """
-    spark = vectors.sparkSession
     rows = vectors.select("vec_id", "embedding").where(usable("embedding"))
-    length = rows.agg(F.mode(F.size("embedding")).alias("length"))
-    rows = rows.join(F.broadcast(length), F.size("embedding") == F.col("length")).drop("length")
 
     # One node for each distinct vector, with as many ids as any query can need.
     copies = Window.partitionBy("embedding").orderBy("vec_id")
@@ -158,29 +239,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "vector-nodes")
     asked = stored(rows.where(is_query).join(nodes, "embedding").select(F.col("vec_id").alias("query_id"), "node"), "queries")
 
-    sample = nodes.orderBy(F.xxhash64("embedding"), "node").limit(SAMPLE).select("embedding").toPandas()
-    result = "query_id long, rank int, vec_id long, score double"
-    if sample.empty:
-        return spark.createDataFrame([], result)
-    sample = unit(_matrix(sample["embedding"]))
-    tree = fit_tree(sample)
-    visits = calibrate(tree, sample, k)
-
-    def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                yield batch.assign(leaf=tree.file(unit(_matrix(batch["embedding"]))))
-
-    filed = stored(nodes.select("node", "embedding").mapInPandas(file, "node long, embedding array<float>, leaf long"), "leaves")
-    # One row per leaf of the tree, which was fitted on a bounded sample.
-    sizes = np.zeros(tree.leaves, np.int64)
-    for leaf, n in filed.groupBy("leaf").count().collect():
-        sizes[leaf] = n
+    width = nodes.agg(F.max(F.size("embedding"))).first()[0] or 1
+    tree, filed, sizes = grow_tree(nodes, width)
+    visits = calibrate(tree, filed, width, int(sizes.sum()), k)
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield batch.assign(leaves=[tree.visit(q, visits, sizes, k + 1) for q in unit(_matrix(batch["embedding"]))])
+                yield batch.assign(leaves=[tree.visit(q, visits, sizes, k + 1) for q in unit(_matrix(batch["embedding"], width))])
 
     queries = nodes.join(asked.select("node").distinct(), "node", "left_semi").select("node", "embedding")
     queries = queries.mapInPandas(visit, "node long, embedding array<float>, leaves array<long>")
@@ -201,7 +267,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"query": [], "node": [], "score": []}).astype({"query": "int64", "node": "int64"})
-        a, b = _matrix(left["embedding"]), _matrix(right["embedding"])
+        a, b = _matrix(left["embedding"], width), _matrix(right["embedding"], width)
         near, other = unit(a), unit(b)
         # A few more than needed, as rounding may reorder equal scores.
         n = min(2 * k + 2, len(b))

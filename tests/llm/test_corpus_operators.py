@@ -255,10 +255,12 @@ def test_nearest_vectors(spark):
 def test_a_query_in_a_tiny_leaf_gets_all_its_neighbours(spark, monkeypatch):
     # One leaf for a tight cluster and one for two outliers: nearly all queries find their neighbours in the first.
     points = np.random.default_rng(6).normal(size=(602, 4)) * 0.01 + np.eye(4)[[0] * 600 + [1] * 2]
-    two_leaves = neighbours.Tree(np.eye(4)[[0, 0, 1]], np.array([1, 0, 0]), np.array([2, 0, 0]), np.array([-1, 0, 1]))
-    monkeypatch.setattr(neighbours, "fit_tree", lambda rows: two_leaves)
-    assert neighbours.calibrate(two_leaves, neighbours.unit(points), 5) == 1
+    two_leaves = neighbours.Tree(np.eye(4)[[0, 0, 1]], np.array([1, 0, 0]), np.array([2, 0, 0]))
+    monkeypatch.setattr(neighbours, "fit_tree", lambda rows, leaf_size: two_leaves)
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 600)
     table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    tree, filed, sizes = neighbours.grow_tree(table.withColumnRenamed("vec_id", "node"), 4)
+    assert sizes.tolist() == [0, 600, 2] and neighbours.calibrate(tree, filed, 4, 602, 5) == 1
     found = neighbours.nearest(table, F.col("vec_id") >= 600).toPandas()
     assert found.groupby("query_id").size().to_dict() == {600: 5, 601: 5}
 
