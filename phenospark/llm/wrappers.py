@@ -4,7 +4,8 @@ A page is read as nested elements.  Neighbours with equal tags, or equal short
 series of tags, become one repeated group.  Two expressions are aligned element by element: what only
 one of them has becomes optional, and texts that differ become slots.
 Alignment never loses an element, so the wrapper of a site has a place for
-every text of every page that it was made from.
+every text of every page that it was made from.  Series too long to align become one repeated
+group for each kind of element, so unlike pages neither take long nor make the wrapper large.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -36,6 +37,9 @@ TEXT = "#"
 # Elements opened deeper than this count as part of the one around them, as browsers do it.
 DEEPEST = 200
 
+# Pairs of elements compared to align two series.
+MOST_PAIRS = 250_000
+
 # Elements, and words of class, id and role, that mark what is not the article.
 NOISE_TAGS = set("nav footer aside form button select menu dialog head".split())
 NOISE_WORDS = set(
@@ -135,6 +139,8 @@ def align_series(a: list[Part], b: list[Part]) -> list[Part]:
     """Align two series on their longest common series of labels; the rest becomes optional."""
     if [p.label for p in a] == [p.label for p in b]:
         return [align(x, y) for x, y in zip(a, b)]
+    if len(a) * len(b) > MOST_PAIRS:
+        return one_of_each(a + b)
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in range(len(a) - 1, -1, -1):
         for j in range(len(b) - 1, -1, -1):
@@ -154,6 +160,14 @@ def align_series(a: list[Part], b: list[Part]) -> list[Part]:
     return fold(out)
 
 
+def one_of_each(parts: list[Part]) -> list[Part]:
+    """One optional, repeated part for each label."""
+    found: dict[str, Part] = {}
+    for p in parts:
+        found[p.label] = align(found[p.label], p) if p.label in found else p
+    return [replace(p, optional=True, repeated=True) for p in found.values()]
+
+
 def fold(parts: list[Part], longest: int = 3) -> list[Part]:
     """Make series of up to ``longest`` labels that follow themselves one repeated series."""
     out: list[Part] = []
@@ -173,12 +187,25 @@ def digest(text: str) -> str:
     return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
 
 
+def texts_of(page: str) -> list[tuple[tuple[str, ...], str]]:
+    """The texts of a page with their paths, white space made single."""
+    return [(path, " ".join(text.split())) for kind, path, text in read_page(page) if kind == "text" and text.strip()]
+
+
+def name_of(texts: list[tuple[tuple[str, ...], str]]) -> str:
+    """The digest that names a page by its texts; pages with equal texts count as one page."""
+    return digest("\n".join(text for _, text in texts))
+
+
 def expression(page: str) -> Part:
-    """The expression of one page; pages with equal texts count as one page."""
+    """The expression of one page."""
+    return expression_of(texts_of(page))
+
+
+def expression_of(texts: list[tuple[tuple[str, ...], str]]) -> Part:
     root = Part("")
     open_parts = [root]
-    texts = [(path, " ".join(text.split())) for kind, path, text in read_page(page) if kind == "text" and text.strip()]
-    name = digest("\n".join(text for _, text in texts))
+    name = name_of(texts)
     for path, text in texts:
         same = 0
         while same < len(path) and same + 1 < len(open_parts) and open_parts[same + 1].label == path[same]:
@@ -264,22 +291,35 @@ def _best_rank(sizes: dict[int, int]) -> int:
     return apart if plain < MARKED_ARTICLE and sizes[apart] > sizes[plain] else plain
 
 
-def extract(page: str, slots: dict[str, int]) -> str:
-    """The text in the best of the slots that the page fills: white space made single, blocks joined by an empty line."""
+def _is_heading(path: tuple[str, ...]) -> bool:
+    return any(re.match(r"h[1-6](\.|$)", label) for label in path)
+
+
+def extract(page: str, slots: dict[str, int], fixed: frozenset[str] = frozenset()) -> str:
+    """The text in the best of the slots that the page fills: white space made single, blocks joined by an empty line.
+
+    ``fixed`` holds digests of texts that belong to the site's template.  Blocks of nothing else are left out,
+    but for headings, and but for pages where they are more than half of the text: these repeat an article.
+    """
     found, sizes = [], {}
     for kind, path, text in read_page(page):
         rank = slots.get("".join(f"/{p}" for p in path)) if kind == "text" else None
         if kind != "text" or rank is not None:
-            found.append((kind, rank, text))
+            own = kind == "text" and (not fixed or _is_heading(path) or digest(" ".join(text.split())) not in fixed)
+            found.append((kind, rank, text, own and bool(text.strip())))
         if rank is not None and (size := len(text.strip())):
             sizes[rank] = sizes.get(rank, 0) + size
     best = _best_rank(sizes)
-    blocks, current = [], []
-    for kind, rank, text in found:
+    blocks, current, is_own = [], [], False
+    for kind, rank, text, own in [*found, ("block", None, "", False)]:
         if kind == "block":
-            blocks.append("".join(current))
-            current = []
+            if block := " ".join("".join(current).split()):
+                blocks.append((block, is_own))
+            current, is_own = [], False
         elif kind == "space" or rank == best:
             current.append(text)
-    blocks.append("".join(current))
-    return "\n\n".join(b for b in (" ".join(b.split()) for b in blocks) if b)
+            is_own |= own
+    kept = [block for block, is_own in blocks if is_own]
+    if 2 * sum(map(len, kept)) < sum(len(block) for block, _ in blocks):
+        kept = [block for block, _ in blocks]
+    return "\n\n".join(kept)
