@@ -7,7 +7,7 @@ import pytest
 from conftest import data_dir
 from phenospark.phenotypes.glomerular import GLOMERULAR
 from phenospark.plans.case_plan import CasePlan
-from phenospark.queries import codes, quality, reports, review
+from phenospark.queries import codes, cohort, quality, reports, review
 from phenospark.sources.tables import CLINICAL_TABLES, load_inputs, read_table
 
 TIERS = {c: t for t in ("broad", "acute", "gs") for c in getattr(GLOMERULAR, t)}
@@ -222,3 +222,39 @@ def test_review_model_scores_reviewed_patients_apart(spark):
             by_verdict[r.verdict].append(scores[r.person_id])
     mean = {v: sum(x) / len(x) for v, x in by_verdict.items()}
     assert all(0 <= s <= 1 for s in scores.values()) and mean["confirmed"] > mean["not_case"]
+
+
+def test_case_routes(t):
+    """The two inclusion routes, from the counts and procedure dates of each case."""
+    totals = defaultdict(list)
+    for r in cohort.combined_counts(t.spark, t.folder).collect():
+        totals[r.person_id].append(r.total_visit_count)
+
+    def by_biopsy(p):
+        biopsy, transplant = t.timeline.get(p, (None, None))
+        return biopsy is not None and (transplant is None or biopsy < transplant)
+
+    want = [(p, max(totals.get(p, [0])) >= 2, by_biopsy(p), max(totals[p]) if p in totals else None) for p in t.cases]
+    assert all(encounters or biopsy for _, encounters, biopsy, _ in want)
+    t.check(reports.case_routes, want)
+
+
+def test_cohort_option_diff(t):
+    """Each patient's place in the default list and in its two variants, which are built apart here."""
+    variants = (cohort.case_cohort_merged_tiers, cohort.case_cohort_uniform_flags)
+    merged, uniform = ({r.person_id for r in variant(t.spark, t.folder).collect()} for variant in variants)
+    assert t.cases <= merged
+    t.check(reports.cohort_option_diff, [(p, p in t.cases, p in merged, p in uniform) for p in t.cases | merged | uniform])
+
+
+def test_patient_event_timeline(t):
+    """Every record of the listed patients, undated ones too, once each."""
+    events = [(r.person_id, "visit", r.visit_start_date, r.visit_concept_id, r.visit_occurrence_id, r.visit_source_value) for r in t.visit_occurrence]
+    for kind, rows in (("condition", t.condition_occurrence), ("procedure", t.procedure_occurrence)):
+        columns = ("person_id", f"{kind}_start_date" if kind == "condition" else f"{kind}_date", f"{kind}_concept_id", "visit_occurrence_id", f"{kind}_source_value")
+        for r in rows:
+            person, *rest = (r[c] for c in columns)
+            events.append((person, kind, *rest))
+    events += [(r.person_id, "death", r.death_date, r.cause_concept_id, None, None) for r in t.death]
+    lists = {p: "near_case" for p in t.near} | {p: "case" for p in t.cases}
+    t.check(reports.patient_event_timeline, {(p, lists[p], *rest) for p, *rest in events if p in lists})
