@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenospark.sources.store import read_if_present
-from phenospark.sources.tables import CLINICAL_TABLES, read_table, schema_findings, table_path
+from phenospark.sources.tables import CLINICAL_TABLES, read_table, read_tables, schema_findings, table_path
 
 # The tables profiled by the NULL and repeat reports.
 PROFILED_TABLES = CLINICAL_TABLES + ("condition_codeset", "chart_review")
