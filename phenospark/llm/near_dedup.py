@@ -7,8 +7,10 @@ node.  Of each set the ``SKETCH`` smallest hash values are retained.
    many as any set of sufficient similarity must share one of.  Values that
    only one set retains are never listed.
 2. Overlaps: in each list, however long, every set is compared with a few leaders only.
-   Sets that this leaves outside the list's main group are then paired by how
-   they depart from its leader, so no link between groups is missed and no list is expanded into all its pairs.
+   Lists that this leaves in several groups are searched for links between
+   these.  In short ones, sets with similar marks of their retained values are
+   paired.  In long ones, the sets outside the main group are paired by how
+   they depart from the list's leader, so no long list is expanded into all its pairs.
 3. The union sketch of a pair estimates its similarity; pairs far below the
    threshold go.
 4. Exact Jaccard on the full sets of shingles decides.
@@ -40,6 +42,10 @@ SKETCH = 64
 SHARED = 33
 PERCENT = 80
 LEADERS = 3
+# Lists up to this length are searched pair by pair, which bounds the pairs looked at for each set.
+SHORT_LIST = 128
+# Longs of 64 bits in which a set marks its retained values.
+MARKS = 8
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 SPACE = re.compile(rb"[\x09-\x0D ]")
 BATCH_BYTES = 1 << 20
@@ -100,21 +106,30 @@ def _in_blocks(texts: pd.Series, words: int) -> Iterator[np.ndarray]:
         yield from shingle_sets(block, words)
 
 
+def marks_of(retained: np.ndarray) -> np.ndarray:
+    """One bit for each retained value; sets differ in at least as many values as their marks do in bits."""
+    bits = np.zeros(64 * MARKS, bool)
+    bits[retained % np.uint64(64 * MARKS)] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def sketches(documents: DataFrame, words: int) -> DataFrame:
-    """``doc_id, row_key, n_shingles, set_key, sketch`` for every document."""
+    """``doc_id, row_key, n_shingles, set_key, sketch, marks`` for every document."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            n, keys, lows = [], [], []
+            n, keys, lows, marks = [], [], [], []
             for s in _in_blocks(batch["text"], words):
                 n.append(len(s))
                 keys.append(np.array([s.sum(), mixed(s + np.uint64(1)).sum()], np.uint64).tobytes())
                 lows.append(s[:SKETCH].view(np.int64))
-            out = batch[["doc_id", "row_key"]].assign(n_shingles=n, set_key=keys, sketch=lows)
+                marks.append(marks_of(s[:SKETCH]))
+            out = batch[["doc_id", "row_key"]].assign(n_shingles=n, set_key=keys, sketch=lows, marks=marks)
             yield out.astype({"doc_id": "Int64"})
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"), "text")
-    return rows.mapInPandas(build, "doc_id long, row_key binary, n_shingles long, set_key binary, sketch array<long>")
+    schema = "doc_id long, row_key binary, n_shingles long, set_key binary, sketch array<long>, marks array<long>"
+    return rows.mapInPandas(build, schema)
 
 
 def _marked_places(key: str) -> tuple[Column, Column]:
@@ -150,16 +165,20 @@ def full_sets(documents: DataFrame, nodes: DataFrame, ids: DataFrame, words: int
     return stored(texts_of(documents, wanted).mapInPandas(build, "id long, shingles array<long>"), "full-sets")
 
 
+def _least_shared(n: str, percent: int) -> Column:
+    """Retained values that a set of ``n`` shingles shares with any that is similar enough."""
+    # Sets whose partners are all retained whole share the most.
+    return F.when(F.col(n) <= SKETCH * percent // 100, F.ceil(F.col(n) * percent / 100)).otherwise(SHARED)
+
+
 def listed_values(nodes: DataFrame, percent: int) -> DataFrame:
     """``value, id, n`` for the rarest retained values of each set, without those of one set only."""
     retained = nodes.select("id", "n", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
     spread = retained.groupBy("value").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     found = retained.join(spread, "value")
-    # Sets whose partners are all retained whole need the fewest lists.
-    least = F.when(F.col("n") <= SKETCH * percent // 100, F.ceil(F.col("n") * percent / 100)).otherwise(SHARED)
     own = Window.partitionBy("id")
     ranked = found.withColumns({
-        "lists": F.col("size") - least + 1 - (F.col("size") - F.count(F.lit(1)).over(own)),
+        "lists": F.col("size") - _least_shared("n", percent) + 1 - (F.col("size") - F.count(F.lit(1)).over(own)),
         "rank": F.row_number().over(own.orderBy("sets", "value")),
     })
     return ranked.where("rank <= lists").select("value", "id", "n")
@@ -261,9 +280,9 @@ def departed_pairs(apart: DataFrame, astray: DataFrame, components: DataFrame, p
 
 
 def open_lists(lists: DataFrame, components: DataFrame) -> DataFrame:
-    """``id, lead, component, main`` for the lists whose sets are not all in one component.
+    """``value, id, n, component, lead, main, sets`` for the lists whose sets are not all in one component.
 
-    ``lead`` is the first leader of the list and ``main`` its largest component.
+    ``lead`` is the first leader of the list, ``main`` its largest component and ``sets`` its length.
     Lists of two sets are left out, as a leader has been compared with the other.
     """
     known = lists.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -275,14 +294,33 @@ def open_lists(lists: DataFrame, components: DataFrame) -> DataFrame:
         F.sum("sets").alias("sets"),
         F.min("first").getField("id").alias("lead"),
     )
-    apart = known.join(main.where("groups > 1 and sets > 2").drop("sets"), "value").where("id <> lead")
-    return stored(apart.select("id", "lead", "component", "main").distinct(), "open-lists")
+    apart = known.join(main.where("groups > 1 and sets > 2").drop("groups"), "value").where("id <> lead")
+    return stored(apart, "open-lists")
+
+
+def short_list_pairs(apart: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different components of a short list whose marks do not rule the threshold out."""
+    members = apart.where(F.col("sets") <= SHORT_LIST).join(nodes.select("id", "marks"), "id").select(
+        "value", "id", "n", "component", "marks",
+        F.least("n", F.lit(SKETCH)).alias("retained"), _least_shared("n", percent).alias("least"),
+    )
+    members = stored(members, "short-lists")
+    a, b = members.alias("a"), members.alias("b")
+    apart_bits = sum(F.bit_count(F.col("a.marks")[i].bitwiseXOR(F.col("b.marks")[i])) for i in range(MARKS))
+    may_differ = F.col("a.retained") + F.col("b.retained") - 2 * F.greatest("a.least", "b.least")
+    found = a.join(
+        b,
+        (F.col("a.value") == F.col("b.value")) & (F.col("a.id") < F.col("b.id"))
+        & (F.col("a.component") != F.col("b.component"))
+        & _close_in_size("a.n", "b.n", percent) & (apart_bits <= may_differ),
+    )
+    return _distinct_pairs(found.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
 
 
 def stray_pairs(apart: DataFrame, components: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
     """Sets outside the main component of their list, with those that they may still be linked to.
 
-    ``apart`` are the ``open_lists``, all of whose sets have been ``compared`` with their leader.
+    ``apart`` are sets of long ``open_lists``, all of which have been ``compared`` with their leader.
     """
     changes = departures(compared, apart.select("lead").distinct())
     astray = stored(apart.where("component <> main").select("id", "lead").distinct(), "strays")
@@ -334,7 +372,7 @@ def near_groups(documents: DataFrame, words: int = 5, percent: int = PERCENT) ->
     rows = stored(sketches(documents, words), "sketches")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
     nodes = rows.where("n_shingles > 0").groupBy("set_key").agg(
-        first, F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")
+        first, F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.first("marks").alias("marks")
     )
     nodes = stored(nodes.withColumn("id", F.monotonically_increasing_id()), "distinct-sets")
 
@@ -344,14 +382,16 @@ def near_groups(documents: DataFrame, words: int = 5, percent: int = PERCENT) ->
     compared = stored(compare(pairs, sets), "leader-differences")
     links = linked(compared, percent)
     components = connected(links)
-    apart = open_lists(lists, components)
+    unsettled = open_lists(lists, components)
+    near = short_list_pairs(unsettled, nodes, percent)
+    apart = unsettled.where(F.col("sets") > SHORT_LIST).select("id", "lead", "component", "main").distinct()
     # Sets that their sketch ruled out as the leader's copies may still be copies of each other.
     far = _distinct_pairs(apart.select(F.col("id").alias("a"), F.col("lead").alias("b"))).join(pairs, ["a", "b"], "left_anti")
     far = stored(far, "far-from-leader")
     if not far.isEmpty():
         sets = sets.union(full_sets(documents, nodes, _members(far).join(sets, "id", "left_anti"), words))
         compared = compared.union(stored(compare(far, sets), "far-differences"))
-    strays = stray_pairs(apart, components, compared, percent).join(pairs, ["a", "b"], "left_anti")
+    strays = stray_pairs(apart, components, compared, percent).union(near).distinct().join(pairs, ["a", "b"], "left_anti")
     strays = stored(likely(strays, nodes), "stray-pairs")
     if not strays.isEmpty():
         more = _members(strays).join(sets, "id", "left_anti")
