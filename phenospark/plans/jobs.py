@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenospark.operators import cohorts, encounters
+from phenospark.operators.intake import distinct_rows, mark_known
 from phenospark.phenotypes.glomerular import GLOMERULAR, CaseDefinition
 from phenospark.plans.case_plan import CasePlan
-from phenospark.sources.store import ResultMissingError, ResultStore
+from phenospark.sources.store import ResultMissingError, ResultStore, stored
 from phenospark.sources.tables import CohortInputs
 
 CASE_TABLES = (
@@ -86,9 +87,8 @@ def ingest_rows(
     Both outputs keep the input's columns and values unchanged.
     """
     store.begin()
-    distinct_rows = raw.distinct()
-    known = person.select("person_id").where(F.col("person_id").isNotNull()).distinct()
-    clean = store.save(clean_name, distinct_rows.join(known, "person_id", "left_semi").select(*raw.columns))
-    store.save(quarantine_name, distinct_rows.join(known, "person_id", "left_anti").select(*raw.columns))
+    marked = stored(mark_known(distinct_rows(raw), person), "marked-rows")
+    clean = store.save(clean_name, marked.where("_known").drop("_known"))
+    store.save(quarantine_name, marked.where("NOT _known").drop("_known"))
     store.publish()
     return clean
