@@ -21,8 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from phenospark.functions import in_codes
 from phenospark.operators import cohorts, encounters
+from phenospark.operators.intake import distinct_rows, mark_known
 from phenospark.phenotypes.glomerular import GLOMERULAR, CaseDefinition
 from phenospark.plans.case_plan import CasePlan
+from phenospark.sources.store import stored
 from phenospark.sources.tables import CohortInputs, table_path
 from phenospark.streaming.incremental import BatchLog, bucket_of, latest
 
@@ -262,24 +264,24 @@ def maintain_condition_ingest(
     conditions: DataFrame, person: DataFrame, log: BatchLog, once: bool = True
 ) -> StreamingQuery:
     """Store each distinct diagnosis row once, quarantining rows of unknown patients."""
-    known = person.select("person_id").where(F.col("person_id").isNotNull()).distinct()
     columns = conditions.columns
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
         attempt = log.begin()
-        rows = batch.distinct().withColumn("bucket", bucket_of("condition_occurrence_id"))
+        rows = distinct_rows(batch).withColumn("bucket", bucket_of("condition_occurrence_id"))
         seen = None
         for name in ("clean", "quarantine"):
-            stored = log.read(name)
-            if stored is not None:
-                part = stored.join(rows.select("bucket", "condition_occurrence_id").distinct(),
+            earlier = log.read(name)
+            if earlier is not None:
+                part = earlier.join(rows.select("bucket", "condition_occurrence_id").distinct(),
                                    ["bucket", "condition_occurrence_id"], "left_semi").select(*columns, "bucket")
                 seen = part if seen is None else seen.unionByName(part)
         new = rows if seen is None else rows.subtract(seen)
-        log.write("clean", batch_id, attempt, new.join(known, "person_id", "left_semi"), ["bucket"])
-        log.write("quarantine", batch_id, attempt, new.join(known, "person_id", "left_anti"), ["bucket"])
+        marked = stored(mark_known(new, person), "marked-rows")
+        log.write("clean", batch_id, attempt, marked.where("_known").drop("_known"), ["bucket"])
+        log.write("quarantine", batch_id, attempt, marked.where("NOT _known").drop("_known"), ["bucket"])
         log.commit(batch_id, attempt)
 
     return _run(conditions, log.root, on_batch, once)
