@@ -173,12 +173,12 @@ def _least_shared(n: str, percent: int) -> Column:
 
 def listed_values(nodes: DataFrame, percent: int) -> DataFrame:
     """``value, id, n`` for the rarest retained values of each set, without those of one set only."""
-    retained = nodes.select("id", "n", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
+    retained = nodes.select("id", "n", F.explode("sketch").alias("value"))
     spread = retained.groupBy("value").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     found = retained.join(spread, "value")
     own = Window.partitionBy("id")
     ranked = found.withColumns({
-        "lists": F.col("size") - _least_shared("n", percent) + 1 - (F.col("size") - F.count(F.lit(1)).over(own)),
+        "lists": F.count(F.lit(1)).over(own) - _least_shared("n", percent) + 1,
         "rank": F.row_number().over(own.orderBy("sets", "value")),
     })
     return ranked.where("rank <= lists").select("value", "id", "n")
@@ -268,9 +268,14 @@ def departed_pairs(apart: DataFrame, astray: DataFrame, components: DataFrame, p
         "around-leaders",
     )
     open_sets = around.where("not settled").join(astray, ["id", "lead"], "left_semi")
+    # No set needs to share less than with the partner of least excess, so later departures are never the first shared.
+    places = F.col("changes") + 1 - F.ceil((F.col("excess") + F.col("least")) / shared)
+    first = F.slice("changed", F.lit(1), F.greatest(places, F.lit(0)).cast("int"))
     a, b = (
-        side.select("id", "lead", "excess", "changes", "component", F.posexplode("changed").alias("place", "shingle")).alias(name)
-        for side, name in ((open_sets, "a"), (around.join(open_sets.select("lead").distinct(), "lead", "left_semi"), "b"))
+        side.join(others.groupBy("lead").agg(F.min("excess").alias("least")), "lead").select(
+            "id", "lead", "excess", "changes", "component", F.posexplode(first).alias("place", "shingle")
+        ).alias(name)
+        for side, others, name in ((open_sets, around, "a"), (around, open_sets, "b"))
     )
     needed = F.ceil((F.col("a.excess") + F.col("b.excess")) / shared)
     early = (F.col("a.place") + needed <= F.col("a.changes")) & (F.col("b.place") + needed <= F.col("b.changes"))
@@ -337,6 +342,11 @@ def _members(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
 
+def _only_of(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows of ``table`` that some of the stored ``pairs`` need, so that no others are shuffled to them."""
+    return table.join(_members(pairs), "id", "left_semi")
+
+
 def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs whose union sketch does not rule the threshold out."""
     both = _attach(pairs, nodes, "sketch")
@@ -390,13 +400,14 @@ def near_groups(documents: DataFrame, words: int = 5, percent: int = PERCENT) ->
     far = stored(far, "far-from-leader")
     if not far.isEmpty():
         sets = sets.union(full_sets(documents, nodes, _members(far).join(sets, "id", "left_anti"), words))
-        compared = compared.union(stored(compare(far, sets), "far-differences"))
+        compared = compared.union(stored(compare(far, _only_of(far, sets)), "far-differences"))
     strays = stray_pairs(apart, components, compared, percent).union(near).distinct().join(pairs, ["a", "b"], "left_anti")
-    strays = stored(likely(strays, nodes), "stray-pairs")
+    strays = stored(strays, "possible-strays")
+    strays = stored(likely(strays, _only_of(strays, nodes)), "stray-pairs")
     if not strays.isEmpty():
         more = _members(strays).join(sets, "id", "left_anti")
         sets = sets.union(full_sets(documents, nodes, more, words))
-        components = connected(links.union(linked(compare(strays, sets), percent)))
+        components = connected(links.union(linked(compare(strays, _only_of(strays, sets)), percent)))
 
     grouped = nodes.join(components, "id", "left").select(
         "set_key", "first", F.coalesce("component", "id").alias("component")
