@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -214,8 +215,8 @@ def _within_reach(distance: Column, n: Column, m: Column, percent: int) -> Colum
     return distance * (100 + percent) <= (n + m) * (100 - percent)
 
 
-def departures(compared: DataFrame, leads: DataFrame) -> DataFrame:
-    """``id, lead, n, changed``: where sets depart from what most sets compared with the same leader hold.
+def departures(compared: DataFrame, members: DataFrame) -> DataFrame:
+    """``id, lead, n, changed`` of the ``members`` (``id, lead``): where they depart from what most with the same leader hold.
 
     ``changed`` has the unusual shingles of a set, then the usual ones that it
     lacks, each in order.  Two sets differ in just those that only one of them has in ``changed``.
@@ -227,11 +228,13 @@ def departures(compared: DataFrame, leads: DataFrame) -> DataFrame:
         )
         for own, other in ("ab", "ba")
     ]
-    apart = stored(sides[0].union(sides[1]).join(leads, "lead", "left_semi"), "leader-changes")
-    members = apart.groupBy("lead").agg(F.count(F.lit(1)).alias("members"))
+    # The few leaders go first, so that the differences from other sets are not shuffled.
+    led = sides[0].union(sides[1]).join(members.select("lead").distinct(), "lead", "left_semi")
+    apart = stored(led.join(members, ["id", "lead"], "left_semi"), "leader-changes")
+    counts = apart.groupBy("lead").agg(F.count(F.lit(1)).alias("members"))
     changes = [apart.select("lead", F.explode(c).alias("shingle"), F.lit(c).alias("change")) for c in ("lost", "new")]
     usual = changes[0].union(changes[1]).groupBy("lead", "change", "shingle").agg(F.count(F.lit(1)).alias("sets"))
-    usual = usual.join(members, "lead").where("2 * sets > members + 1").groupBy("lead").agg(*[
+    usual = usual.join(counts, "lead").where("2 * sets > members + 1").groupBy("lead").agg(*[
         F.collect_list(F.when(F.col("change") == c, F.col("shingle"))).alias(f"usually_{c}") for c in ("lost", "new")
     ])
     none = F.array().cast("array<long>")
@@ -284,23 +287,46 @@ def departed_pairs(apart: DataFrame, astray: DataFrame, components: DataFrame, p
     return to_hub.union(sharing.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
 
 
+def link_counts(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` with the number of ``links`` of each id."""
+    counts = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
+    return components.join(counts, "id")
+
+
 def open_lists(lists: DataFrame, components: DataFrame) -> DataFrame:
     """``value, id, n, component, lead, main, sets`` for the lists whose sets are not all in one component.
 
-    ``lead`` is the first leader of the list, ``main`` its largest component and ``sets`` its length.
+    ``components`` are ``id, component, links``, the last from ``link_counts``.
+    ``main`` is the largest component of the list and ``sets`` its length.
+    ``lead``, which is left out itself, is the first leader of a short list.  All sets of
+    a long list are compared with theirs, so it has to differ little from them: it is the one with
+    the most links if most sets are in the main component, else the smallest.
     Lists of two sets are left out, as a leader has been compared with the other.
     """
-    known = lists.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    known = lists.join(components, "id", "left").withColumns({
+        "component": F.coalesce("component", "id"), "links": F.coalesce("links", F.lit(0)),
+    })
     known = stored(known, "listed-components")
-    groups = known.groupBy("value", "component").agg(F.count(F.lit(1)).alias("sets"), F.min(_leader_order(0)).alias("first"))
+    groups = known.groupBy("value", "component").agg(
+        F.count(F.lit(1)).alias("sets"),
+        F.min(_leader_order(0)).alias("first"),
+        F.min(F.struct("n", "id")).alias("smallest"),
+        F.min(F.struct(-F.col("links"), "n", "id")).alias("central"),
+    )
     main = groups.groupBy("value").agg(
-        F.max_by("component", F.struct("sets", "component")).alias("main"),
+        F.max(F.struct("sets", "component", "central")).alias("main"),
         F.count(F.lit(1)).alias("groups"),
         F.sum("sets").alias("sets"),
-        F.min("first").getField("id").alias("lead"),
+        F.min("first").alias("first"),
+        F.min("smallest").alias("smallest"),
+    ).where("groups > 1 and sets > 2")
+    lead = (
+        F.when(F.col("sets") <= SHORT_LIST, F.col("first.id"))
+        .when(2 * F.col("main.sets") > F.col("sets"), F.col("main.central.id"))
+        .otherwise(F.col("smallest.id"))
     )
-    apart = known.join(main.where("groups > 1 and sets > 2").drop("groups"), "value").where("id <> lead")
-    return stored(apart, "open-lists")
+    main = main.select("value", F.col("main.component").alias("main"), "sets", lead.alias("lead"))
+    return stored(known.drop("links").join(main, "value").where("id <> lead"), "open-lists")
 
 
 def short_list_pairs(apart: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -327,7 +353,7 @@ def stray_pairs(apart: DataFrame, components: DataFrame, compared: DataFrame, pe
 
     ``apart`` are sets of long ``open_lists``, all of which have been ``compared`` with their leader.
     """
-    changes = departures(compared, apart.select("lead").distinct())
+    changes = departures(compared, apart.select("id", "lead").distinct())
     astray = stored(apart.where("component <> main").select("id", "lead").distinct(), "strays")
     return _distinct_pairs(departed_pairs(changes, astray, components, percent))
 
@@ -390,24 +416,29 @@ def near_groups(documents: DataFrame, words: int = 5, percent: int = PERCENT) ->
     pairs = stored(likely(leader_pairs(lists, percent), nodes), "leader-pairs")
     sets = full_sets(documents, nodes, _members(pairs), words)
     compared = stored(compare(pairs, sets), "leader-differences")
-    links = linked(compared, percent)
+    links = stored(linked(compared, percent), "near-links")
     components = connected(links)
-    unsettled = open_lists(lists, components)
+    unsettled = open_lists(lists, link_counts(components, links))
     near = short_list_pairs(unsettled, nodes, percent)
     apart = unsettled.where(F.col("sets") > SHORT_LIST).select("id", "lead", "component", "main").distinct()
-    # Sets that their sketch ruled out as the leader's copies may still be copies of each other.
+    # Sets that are no copies of the list's leader may still be copies of each other.
     far = _distinct_pairs(apart.select(F.col("id").alias("a"), F.col("lead").alias("b"))).join(pairs, ["a", "b"], "left_anti")
     far = stored(far, "far-from-leader")
+    later = []
     if not far.isEmpty():
         sets = sets.union(full_sets(documents, nodes, _members(far).join(sets, "id", "left_anti"), words))
-        compared = compared.union(stored(compare(far, _only_of(far, sets)), "far-differences"))
+        differences = stored(compare(far, _only_of(far, sets)), "far-differences")
+        compared = compared.union(differences)
+        later.append(linked(differences, percent))
     strays = stray_pairs(apart, components, compared, percent).union(near).distinct().join(pairs, ["a", "b"], "left_anti")
     strays = stored(strays, "possible-strays")
     strays = stored(likely(strays, _only_of(strays, nodes)), "stray-pairs")
     if not strays.isEmpty():
         more = _members(strays).join(sets, "id", "left_anti")
         sets = sets.union(full_sets(documents, nodes, more, words))
-        components = connected(links.union(linked(compare(strays, _only_of(strays, sets)), percent)))
+        later.append(linked(compare(strays, _only_of(strays, sets)), percent))
+    if later:
+        components = connected(reduce(DataFrame.union, later, links))
 
     grouped = nodes.join(components, "id", "left").select(
         "set_key", "first", F.coalesce("component", "id").alias("component")
