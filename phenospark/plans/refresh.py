@@ -6,7 +6,8 @@ stopped run leaves the previous version current, and a rerun starts afresh.
 
 Only *touched* patients are computed anew: those who had or now have a kidney
 diagnosis among the changed rows.  The case definition looks at one patient at
-a time, so all others keep their status.
+a time, so all others keep their status.  Diagnoses that the lists may depend on
+are kept apart on the way, so that they are not searched for in the new table again.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from phenospark.operators import changes, cohorts
 from phenospark.phenotypes.glomerular import GLOMERULAR, CaseDefinition
 from phenospark.plans.case_plan import CasePlan
 from phenospark.sources.store import VersionedResults
-from phenospark.sources.tables import CohortInputs
+from phenospark.sources.tables import REQUIRED_COLUMNS, CohortInputs
 
 DIAGNOSES, QUARANTINE = "condition_occurrence", "condition_delivery_quarantine"
 CASES, NEAR_CASES = "case_cohort", "near_cases"
@@ -66,11 +67,25 @@ def _near_cases(inputs: CohortInputs, visits: DataFrame, cases: DataFrame, defin
     return cohorts.near_cases(visits, inputs.care_site, inputs.provider, cases, definition, cases_may_hold_null=False)
 
 
-def touched_patients(before: DataFrame, deciding: DataFrame, definition: CaseDefinition = GLOMERULAR) -> DataFrame:
-    """``person_id`` of everyone whose kidney diagnoses the changes add, replace or withdraw."""
+def kidney_rows(before: DataFrame, deciding: DataFrame, definition: CaseDefinition = GLOMERULAR) -> DataFrame:
+    """Kidney diagnoses before the changes, and those that the changes name.
+
+    ``changed`` marks what is added, replaced or withdrawn, and ``current`` what holds after the changes.
+    """
     kidney = in_codes("condition_concept_id", definition.any_dx)
-    lost = before.where(kidney).join(deciding.select(DIAGNOSIS_KEY), DIAGNOSIS_KEY, "left_semi")
-    return lost.select("person_id").unionByName(deciding.where(kidney).select("person_id")).where("person_id is not null").distinct()
+    columns = [name for name, _ in REQUIRED_COLUMNS[DIAGNOSES]]
+    replaced = deciding.select(DIAGNOSIS_KEY, F.lit(True).alias("replaced"))
+    changed = F.coalesce("replaced", F.lit(False))
+    old = before.where(kidney).join(replaced, DIAGNOSIS_KEY, "left").select(
+        *columns, changed.alias("changed"), (~changed).alias("current")
+    )
+    new = deciding.where(kidney).select(*columns, F.lit(True).alias("changed"), (F.col("change_type") == "upsert").alias("current"))
+    return old.unionByName(new)
+
+
+def touched_patients(kidney: DataFrame) -> DataFrame:
+    """``person_id`` of everyone whose kidney diagnoses (``kidney_rows``) the changes add, replace or withdraw."""
+    return kidney.where("changed AND person_id IS NOT NULL").select("person_id").distinct()
 
 
 def refresh_cohort(
@@ -81,15 +96,16 @@ def refresh_cohort(
     Returns ``person_id, status_before, status_after`` for every patient in a list before or after.
     """
     previous, store = versions.current(), versions.begin()
-    diagnoses, deciding = _deliver(delivery, previous, store)
-    touched = store.save("touched_patients", touched_patients(previous.load(DIAGNOSES), deciding, definition))
+    _, deciding = _deliver(delivery, previous, store)
+    kidney = store.save("kidney_diagnoses", kidney_rows(previous.load(DIAGNOSES), deciding, definition))
+    touched = store.save("touched_patients", touched_patients(kidney))
 
     def of_touched(table: DataFrame) -> DataFrame:
         return table.join(touched, "person_id", "left_semi")
 
+    diagnoses = of_touched(kidney.where("current"))
     plan = CasePlan(
-        inputs.replace(condition_occurrence=of_touched(diagnoses), procedure_occurrence=of_touched(inputs.procedure_occurrence)),
-        definition,
+        inputs.replace(condition_occurrence=diagnoses, procedure_occurrence=of_touched(inputs.procedure_occurrence)), definition
     )
     old_cases, old_near = previous.load(CASES), previous.load(NEAR_CASES)
     cases = store.save(CASES, old_cases.join(touched, "person_id", "left_anti").unionByName(plan.case_cohort))

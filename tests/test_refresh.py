@@ -136,6 +136,35 @@ def test_visits_without_patient_follow_the_case_list(spark, scratch_dir):
     assert sorted(map(tuple, report.collect()), key=str) == [(1, "case", "none"), (None, "none", "near_case")]
 
 
+def test_lists_follow_changes_without_a_search_of_the_new_table(spark, scratch_dir, monkeypatch):
+    """Diagnoses that move to another patient or code, have no id or come twice: as in a full rebuild."""
+    w = World()
+    for patient in range(1, 7):
+        w.patient(patient, visits=[(100 + patient, 2, 5), (200 + patient, 2, 5), (300 + patient, 2, 5)])
+        w.dx(patient, 100 + patient, D1)
+        w.dx(patient, None if patient == 6 else 200 + patient, D2)
+    w.conditions.append(w.conditions[0])
+    w.conditions += [(None, 5, 305, 5, BROAD_CODE, 0, D3), (50, None, 101, 5, BROAD_CODE, 0, D3)]
+    inputs, versions = w.inputs(spark), VersionedResults(spark, scratch_dir)
+    refresh.start_cohort(inputs, versions)
+    rows = [
+        (1, "upsert", 1, 1, 101, 5, 7, 0, D1), (2, "upsert", 3, 1, 102, 5, BROAD_CODE, 0, D1), (2, "upsert", 3, 1, 102, 5, BROAD_CODE, 0, D1),
+        (3, "delete", 5, None, None, None, None, None, None), (4, "delete", 90, 4, None, None, BROAD_CODE, None, None),
+        (5, "upsert", None, 5, 105, 5, BROAD_CODE, 0, D2), (6, "upsert", 50, 6, 106, 5, ACUTE_CODE, None, D3), (7, "upsert", 7, None, 1, 5, 7, 0, D1),
+    ]
+    columns = ", ".join(f"{c} {t}" for c, t in inputs.condition_occurrence.dtypes)
+    plans = []
+    monkeypatch.setattr(refresh, "CasePlan", lambda *given: plans.append(CasePlan(*given)) or plans[0])
+    refresh.refresh_cohort(inputs, spark.createDataFrame(rows, f"change_id long, change_type string, {columns}"), versions)
+    new = versions.current()
+    whole = CasePlan(inputs.replace(condition_occurrence=new.load(refresh.DIAGNOSES)))
+    assert spark_rows(new.load(refresh.CASES)) == spark_rows(whole.case_cohort) == [(1,), (4,), (5,), (6,)]
+    assert spark_rows(new.load(refresh.NEAR_CASES)) == spark_rows(whole.near_cases())
+    assert [r.person_id for r in new.load("touched_patients").orderBy("person_id").collect()] == [1, 2, 3, 4, 5, 6]
+    read = {os.path.basename(os.path.dirname(f)) for f in plans[0].inputs.condition_occurrence.inputFiles()}
+    assert refresh.DIAGNOSES not in read
+
+
 def test_hot_visit_makes_no_large_window_group(spark):
     """A visit that holds very many diagnoses is a few distinct rows once it reaches the windows."""
     w = World()
