condition_stream_ingest: write clean and quarantined rows in one pass

Symptom: Each batch was stored once marked by whether its patients are known, then read again to write the clean and the quarantined rows. A batch without unknown patients left a quarantine that could not be read, which is an error.
Evidence: The event log shows two more scans of rows just written, and a sort of every row into 64 folders by id. A batch's ids spread over all of these, so the folders saved no reading.
Fix: One write fills both outputs, each in a folder of its own, without a sort. Logs of earlier releases are still read, so a stream that restarts on one stores no row twice.
Effect: at 1 GB of input CPU 615 -> 447 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.30 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 403 -> 283 MB; at 6 GB of input CPU 2428 -> 1649 s, shuffle 8.71 -> 8.71 GB, spill 0.00 -> 0.00 GB, read 23.89 -> 13.44 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 640 -> 467 s, shuffle 1.45 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.29 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 403 -> 283 MB.

@@ -24,7 +24,6 @@ from phenospark.operators import cohorts, encounters
 from phenospark.operators.intake import distinct_rows, mark_known
 from phenospark.phenotypes.glomerular import GLOMERULAR, CaseDefinition
 from phenospark.plans.case_plan import CasePlan
-from phenospark.sources.store import stored
 from phenospark.sources.tables import CohortInputs, table_path
 from phenospark.streaming.incremental import BatchLog, bucket_of, latest
 
@@ -260,6 +259,11 @@ def current_nephrology_alerts(log: BatchLog) -> DataFrame:
 
 
 # -- diagnosis ingest -----------------------------------------------------------------
+# One write fills both outputs, each in a folder of its own.  A batch's ids are spread over
+# all buckets, so folders for these would save no reading and make many small files.
+INGESTED, OUTPUTS = "diagnoses", ("clean", "quarantine")
+
+
 def maintain_condition_ingest(
     conditions: DataFrame, person: DataFrame, log: BatchLog, once: bool = True
 ) -> StreamingQuery:
@@ -270,22 +274,31 @@ def maintain_condition_ingest(
         if log.committed(batch_id):
             return
         attempt = log.begin()
-        rows = distinct_rows(batch).withColumn("bucket", bucket_of("condition_occurrence_id"))
-        seen = None
-        for name in ("clean", "quarantine"):
-            earlier = log.read(name)
-            if earlier is not None:
-                part = earlier.join(rows.select("bucket", "condition_occurrence_id").distinct(),
-                                   ["bucket", "condition_occurrence_id"], "left_semi").select(*columns, "bucket")
-                seen = part if seen is None else seen.unionByName(part)
-        new = rows if seen is None else rows.subtract(seen)
-        marked = stored(mark_known(new, person), "marked-rows")
-        log.write("clean", batch_id, attempt, marked.where("_known").drop("_known"), ["bucket"])
-        log.write("quarantine", batch_id, attempt, marked.where("NOT _known").drop("_known"), ["bucket"])
+        rows = distinct_rows(batch)
+        new, earlier = rows, _ingested(log, columns)
+        if earlier is not None:
+            arrived = rows.select("condition_occurrence_id").distinct()
+            new = rows.subtract(earlier.join(arrived, "condition_occurrence_id", "left_semi").select(*columns))
+        output = F.when(F.col("_known"), OUTPUTS[0]).otherwise(OUTPUTS[1])
+        # With a file open for each output, tasks need not sort their rows first.  Each stream has a session of its own.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", len(OUTPUTS))
+        log.write(INGESTED, batch_id, attempt, mark_known(new, person).withColumn("output", output).drop("_known"), ["output"])
         log.commit(batch_id, attempt)
 
     return _run(conditions, log.root, on_batch, once)
 
 
+def _ingested(log: BatchLog, columns) -> DataFrame | None:
+    """All stored diagnosis rows and their ``output``; logs of earlier releases have a table for each output."""
+    found = None
+    for name in (INGESTED, *OUTPUTS):
+        rows = log.read(name)
+        if rows is not None:
+            part = rows.select(*columns, (F.col("output") if name == INGESTED else F.lit(name)).alias("output"))
+            found = part if found is None else found.unionByName(part)
+    return found
+
+
 def stored_rows(log: BatchLog, name: str, columns) -> DataFrame:
-    return log.read(name).select(*columns)
+    """The rows of one of the ``OUTPUTS``."""
+    return _ingested(log, columns).where(F.col("output") == name).select(*columns)

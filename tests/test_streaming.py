@@ -9,7 +9,7 @@ from helpers import spark_rows
 from phenospark.plans.case_plan import CasePlan
 from phenospark.sources.tables import load_inputs
 from phenospark.streaming import cohort_streams as cs
-from phenospark.streaming.incremental import BatchLog
+from phenospark.streaming.incremental import BatchLog, bucket_of
 
 
 def _split(table_file, out_dir, parts):
@@ -62,6 +62,37 @@ def test_condition_ingest_writes_each_row_once(spark, scratch_dir):
     assert clean.count() == clean.distinct().count()
 
 
+def _ingest(spark, rows, folder, log):
+    schema = "condition_occurrence_id long, person_id long, condition_source_value string"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+    person = spark.createDataFrame([(1,), (2,), (2,), (None,)], "person_id long")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    cs.maintain_condition_ingest(stream, person, log).awaitTermination()
+    return [sorted(map(tuple, cs.stored_rows(log, name, stream.columns).collect()), key=str) for name in ("clean", "quarantine")]
+
+
+def test_condition_ingest_goes_on_while_all_patients_are_known(spark, scratch_dir):
+    """A batch without unknown patients leaves an empty quarantine; later ones add to either output."""
+    folder, log = os.path.join(scratch_dir, "cond"), BatchLog(spark, os.path.join(scratch_dir, "state"))
+    known, unknown = [(1, 1, "a"), (2, 2, None), (None, 1, None)], [(3, 9, "b"), (4, None, None)]
+    assert _ingest(spark, known + known[:2], folder, log) == [sorted(known, key=str), []]
+    more = [(1, 1, "A")]
+    assert _ingest(spark, unknown * 2 + known[:2] + more, folder, log) == [sorted(known + more, key=str), unknown]
+    assert _ingest(spark, unknown + known[:2], folder, log) == [sorted(known + more, key=str), unknown]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_condition_ingest_knows_rows_of_a_log_with_a_table_for_each_output(spark, scratch_dir):
+    log = BatchLog(spark, os.path.join(scratch_dir, "state"))
+    attempt = log.begin()
+    for name, row in (("clean", (1, 1, "a")), ("quarantine", (3, 9, "b"))):
+        rows = spark.createDataFrame([row], "condition_occurrence_id long, person_id long, condition_source_value string")
+        log.write(name, -1, attempt, rows.withColumn("bucket", bucket_of("condition_occurrence_id")), ["bucket"])
+    log.commit(-1, attempt)
+    found = _ingest(spark, [(1, 1, "a"), (2, 2, "c"), (3, 9, "b")], os.path.join(scratch_dir, "cond"), log)
+    assert found == [[(1, 1, "a"), (2, 2, "c")], [(3, 9, "b")]]
+
+
 def test_nephrology_alerts_match_batch(spark, scratch_dir):
     d = data_dir("sf0.001")
     folder = os.path.join(scratch_dir, "visits")
